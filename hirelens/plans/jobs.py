@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.filters import JobFilter
 from hirelens.operators import dashboard, history, joins, market, measures, merge, normalize, quality, reports
+from hirelens.plans import pipelines
+from hirelens.schema import AD_CONTENT_COLUMNS, JOB_ADS
+from hirelens.session import fresh_dir
+from hirelens.sources import csv, raw, storage
 from hirelens.tables import JobTables, read_table
 
 
@@ -331,15 +335,68 @@ def reconcile_published_ads(spark: SparkSession, folder: str) -> DataFrame:
     return merge.reconcile_published_ads(normalize.dedup_ads(_pages(spark, folder)), _ads(spark, folder))
 
 
+
+# Pipelines that write ----------------------------------------------------------------------------
+# Output goes to a new folder below the shared work folder (spark.checkpoint.dir).
+
+
+def normalize_search_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalize every raw response and publish the four tables as one release."""
+    return pipelines.normalize_search_pages(spark, _pages(spark, folder), fresh_dir(spark, "normalized"))
+
+
 def upsert_job_ads(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged ads table (new ads from the raw responses replace their published rows)."""
-    return merge.upsert_job_ads(normalize.dedup_ads(_pages(spark, folder)), _ads(spark, folder))
+    """Merge ads from the raw responses into the published ads; returns the published merge."""
+    return pipelines.upsert_job_ads(spark, _pages(spark, folder), _ads(spark, folder), fresh_dir(spark, "job_ads"))
 
 
 def upsert_skill_links(spark: SparkSession, folder: str) -> DataFrame:
-    """The merged, renumbered link table."""
-    pages = _pages(spark, folder)
-    links, _ = merge.upsert_skill_links(
-        normalize.dedup_skill_links(pages), normalize.dedup_ads(pages).select("job_id"), _links(spark, folder)
-    )
-    return links
+    """Merge links from the raw responses into the published links; returns the published merge."""
+    return pipelines.upsert_skill_links(spark, _pages(spark, folder), _links(spark, folder), fresh_dir(spark, "links"))
+
+
+def write_processed_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the three published tables as CSV; returns rows written per table."""
+    return csv.write_tables_csv(spark, JobTables.load(spark, folder).as_dict(), fresh_dir(spark, "csv"))
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The ads table written as CSV and read back with its declared schema."""
+    path = fresh_dir(spark, "csv") + "/job_ads"
+    csv.write_csv(_ads(spark, folder), path)
+    return csv.read_csv(spark, path, JOB_ADS)
+
+
+def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy the published tables under ``processed/`` of a storage location."""
+    return storage.publish_tables(spark, folder, fresh_dir(spark, "storage"))
+
+
+def land_search_responses(spark: SparkSession, folder: str) -> DataFrame:
+    """Land every raw response as a JSON line and return what was landed."""
+    path = fresh_dir(spark, "landed")
+    raw.land_responses(_pages(spark, folder), path)
+    return raw.read_landed(spark, path)
+
+
+# Streams -----------------------------------------------------------------------------------------
+
+
+def stream_normalize_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming ads normalization over every landed response; return the maintained table."""
+    from hirelens.streaming import jobs as streams
+
+    base = fresh_dir(spark, "stream-ads")
+    pages = streams.read_pages_stream(spark, folder, glob="search_pages*.parquet")
+    streams.start_ads_stream(pages, f"{base}/out", f"{base}/checkpoint").wait()
+    return streams.current_ads(spark, f"{base}/out").select("job_id", *AD_CONTENT_COLUMNS)
+
+
+def stream_skill_mentions_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the streaming mention count over every landed response; return the maintained counts."""
+    from hirelens.streaming import jobs as streams
+
+    base = fresh_dir(spark, "stream-mentions")
+    pages = streams.read_pages_stream(spark, folder, glob="search_pages*.parquet")
+    streams.start_mentions_stream(pages, f"{base}/out", f"{base}/checkpoint").wait()
+    return streams.current_mentions(spark, f"{base}/out")
