@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hirelens.functions.filters import JobFilter
-from hirelens.operators import dashboard, history, joins, market, measures, merge, normalize, quality, reports
+from hirelens.operators import dashboard, graph, history, joins, market, measures, merge, normalize, quality, reports, text_mining
 from hirelens.plans import pipelines
 from hirelens.schema import AD_CONTENT_COLUMNS, JOB_ADS
 from hirelens.session import fresh_dir
@@ -400,3 +400,42 @@ def stream_skill_mentions_by_day(spark: SparkSession, folder: str) -> DataFrame:
     pages = streams.read_pages_stream(spark, folder, glob="search_pages*.parquet")
     streams.start_mentions_stream(pages, f"{base}/out", f"{base}/checkpoint").wait()
     return streams.current_mentions(spark, f"{base}/out")
+
+
+# Skill graph -------------------------------------------------------------------------------------
+
+
+def skill_cooccurrence(spark: SparkSession, folder: str, min_ads: int = 5) -> DataFrame:
+    return graph.skill_cooccurrence(_links(spark, folder), min_ads)
+
+
+def skill_clusters(spark: SparkSession, folder: str, min_ads: int = 20) -> DataFrame:
+    return graph.skill_clusters(_links(spark, folder), min_ads)
+
+
+def skill_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    return graph.skill_centrality(_links(spark, folder))
+
+
+# Description text --------------------------------------------------------------------------------
+
+
+def near_duplicate_ads(spark: SparkSession, folder: str) -> DataFrame:
+    return text_mining.near_duplicate_ads(_ads(spark, folder))
+
+
+def skills_from_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    return text_mining.skills_from_descriptions(_ads(spark, folder), read_table(spark, folder, "skills"))
+
+
+def occupation_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Predict occupations of ads that lack one; the hold-out accuracy is logged and saved with the model."""
+    from pyspark.sql import functions as F
+
+    from hirelens.operators import classifier
+
+    base = fresh_dir(spark, "occupation-model")
+    result = classifier.predict_missing_occupations(_ads(spark, folder), f"{base}/model", holdout=(F.col("job_id") % 5 == 0))
+    spark.createDataFrame([(result.holdout_accuracy,)], "holdout_accuracy double").write.json(f"{base}/metrics")
+    print(f"occupation_classifier: hold-out accuracy {result.holdout_accuracy:.4f} (model at {result.model_path})")
+    return result.predictions
