@@ -154,7 +154,8 @@ def number_in_order(values: DataFrame, column: str, id_column: str) -> DataFrame
     position inside its partition comes from ``monotonically_increasing_id``
     (partition index in the upper bits) and each partition's offset from the
     sizes of the partitions before it.  No single task ever sees all values,
-    and the only broadcast is one row per partition.
+    and the only broadcast is one row per partition.  Needs
+    ``spark.checkpoint.dir``.
     """
     ranged = values.select(column).repartitionByRange(column).sortWithinPartitions(column)
     tagged = ranged.select(column, F.monotonically_increasing_id().alias("_mid")).select(
@@ -162,6 +163,10 @@ def number_in_order(values: DataFrame, column: str, id_column: str) -> DataFrame
         F.shiftright("_mid", 33).alias("_part"),
         (F.col("_mid") - F.shiftleft(F.shiftright("_mid", 33), 33)).alias("_local"),
     )
+    # Written once (reliable checkpoint) so the sizes and the join below read
+    # the same rows: recomputing the range shuffle could coalesce partitions
+    # differently at run time and shift the partition numbers.
+    tagged = tagged.checkpoint()
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
