@@ -34,34 +34,42 @@ def _pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 skill names with the most link rows."""
     return reports.top_skills(_links(spark, folder))
 
 
 def jobs_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad rows per city, largest first."""
     return reports.jobs_by_city(_ads(spark, folder))
 
 
 def jobs_by_employer(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad rows per employer, largest first."""
     return reports.jobs_by_employer(_ads(spark, folder))
 
 
 def jobs_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad rows per occupation, largest first."""
     return reports.jobs_by_occupation(_ads(spark, folder))
 
 
 def jobs_by_employment_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad rows per employment type, largest first."""
     return reports.jobs_by_employment_type(_ads(spark, folder))
 
 
 def skill_group_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ads per core skill group (Python, SQL, Azure, Machine Learning)."""
     return reports.skill_group_demand(_links(spark, folder))
 
 
 def skill_groups_with_other(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ads per core skill group plus Other."""
     return reports.skill_groups_with_other(_links(spark, folder))
 
 
 def skill_group(spark: SparkSession, folder: str) -> DataFrame:
+    """Every skill with its core group."""
     return reports.skill_group_table(read_table(spark, folder, "skills"))
 
 
@@ -69,18 +77,22 @@ def skill_group(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ads_left_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ad with each of its links, keeping ads without links."""
     return joins.ads_left_skills(_ads(spark, folder), _links(spark, folder))
 
 
 def ads_inner_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ad with each of its links, dropping ads without links."""
     return joins.ads_inner_skills(_ads(spark, folder), _links(spark, folder))
 
 
 def filter_ads(spark: SparkSession, folder: str, city=None, skill_type=None, occupation=None) -> DataFrame:
+    """The dashboard's rows under optional city, skill type and occupation filters."""
     return joins.filter_ads(_ads(spark, folder), _links(spark, folder), city, skill_type, occupation)
 
 
 def extended_filters(spark: SparkSession, folder: str, job_filter: JobFilter = JobFilter()) -> DataFrame:
+    """The dashboard's rows under six optional filters."""
     return joins.extended_filters(_ads(spark, folder), _links(spark, folder), job_filter)
 
 
@@ -88,56 +100,69 @@ def extended_filters(spark: SparkSession, folder: str, job_filter: JobFilter = J
 
 
 def dash_kpis(spark: SparkSession, folder: str, job_filter: JobFilter = JobFilter()) -> DataFrame:
+    """Dashboard headline counts: ads, skills, employers, cities."""
     return dashboard.dash_kpis(_ads(spark, folder), _links(spark, folder), job_filter)
 
 
 def dash_top_skills(spark: SparkSession, folder: str, job_filter: JobFilter = JobFilter()) -> DataFrame:
+    """Dashboard: 20 skills in the most distinct ads."""
     return dashboard.dash_top_skills(_ads(spark, folder), _links(spark, folder), job_filter)
 
 
 def dash_jobs_by_city(spark: SparkSession, folder: str, job_filter: JobFilter = JobFilter()) -> DataFrame:
+    """Dashboard: distinct ads per city."""
     return dashboard.dash_jobs_by_city(_ads(spark, folder), _links(spark, folder), job_filter)
 
 
 def dash_top_employers(spark: SparkSession, folder: str, job_filter: JobFilter = JobFilter()) -> DataFrame:
+    """Dashboard: 20 employers with the most distinct ads."""
     return dashboard.dash_top_employers(_ads(spark, folder), _links(spark, folder), job_filter)
 
 
 def dash_jobs_by_occupation(spark: SparkSession, folder: str, job_filter: JobFilter = JobFilter()) -> DataFrame:
+    """Dashboard: distinct ads per occupation."""
     return dashboard.dash_jobs_by_occupation(_ads(spark, folder), _links(spark, folder), job_filter)
 
 
 def dash_skill_type_split(spark: SparkSession, folder: str, job_filter: JobFilter = JobFilter()) -> DataFrame:
+    """Dashboard: link rows per skill type."""
     return dashboard.dash_skill_type_split(_ads(spark, folder), _links(spark, folder), job_filter)
 
 
 def dash_job_listing(spark: SparkSession, folder: str, job_filter: JobFilter = JobFilter()) -> DataFrame:
+    """Dashboard: distinct listings, newest first."""
     return dashboard.dash_job_listing(_ads(spark, folder), _links(spark, folder), job_filter)
 
 
 def dash_bundle(spark: SparkSession, folder: str, job_filter: JobFilter = JobFilter()) -> DataFrame:
+    """All seven dashboard panels from one snapshot, stacked as (panel, label, n)."""
     return dashboard.dash_bundle(_ads(spark, folder), _links(spark, folder), job_filter).stacked()
 
 
 def city_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities offered by the dashboard's filter."""
     return dashboard.city_options(_ads(spark, folder))
 
 
 def skill_type_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill types offered by the dashboard's filter."""
     return dashboard.skill_type_options(_links(spark, folder))
 
 
 def occupation_options(spark: SparkSession, folder: str) -> DataFrame:
+    """Occupations offered by the dashboard's filter."""
     return dashboard.occupation_options(_ads(spark, folder))
 
 
 def dashboard_per_saved_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts for every saved filter in one batch."""
     return dashboard.dashboard_per_saved_filter(
         read_table(spark, folder, "saved_filters"), _ads(spark, folder), _links(spark, folder)
     )
 
 
 def top_skills_per_saved_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 20 skills for every saved filter in one batch."""
     return dashboard.top_skills_per_saved_filter(
         read_table(spark, folder, "saved_filters"), _ads(spark, folder), _links(spark, folder)
     )
@@ -147,34 +172,42 @@ def top_skills_per_saved_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ads, employers, cities, occupations and the latest publication."""
     return measures.overview_kpis(_ads(spark, folder))
 
 
 def ads_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ads per publication day."""
     return measures.ads_by_day(_ads(spark, folder))
 
 
 def recent_ads(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """The n most recently published ads."""
     return measures.recent_ads(_ads(spark, folder), n)
 
 
 def skill_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill mentions, distinct skills and the most mentioned skill."""
     return measures.skill_kpis(_links(spark, folder), read_table(spark, folder, "skills"))
 
 
 def skill_type_by_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Must-have and nice-to-have links per skill."""
     return measures.skill_type_by_skill(_links(spark, folder))
 
 
 def skills_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ads per (occupation, skill)."""
     return measures.skills_by_occupation(_ads(spark, folder), _links(spark, folder))
 
 
 def top_skills_per_occupation(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """The k skills in the most ads within each occupation."""
     return measures.top_skills_per_occupation(_ads(spark, folder), _links(spark, folder), k)
 
 
 def market_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Top employer, city and region by distinct ads."""
     return measures.market_leaders(_ads(spark, folder))
 
 
@@ -183,18 +216,22 @@ DEFAULT_SELECTED_SKILLS = ["Python", "SQL"]
 
 
 def employers_for_skills(spark: SparkSession, folder: str, skills: list[str] | None = None) -> DataFrame:
+    """Employers with an ad asking for any of the chosen skills."""
     return measures.employers_for_skills(_ads(spark, folder), _links(spark, folder), skills or DEFAULT_SELECTED_SKILLS)
 
 
 def jobs_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ads per region."""
     return measures.jobs_by_region(_ads(spark, folder))
 
 
 def employer_skill_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ads per (employer, skill)."""
     return measures.employer_skill_demand(_ads(spark, folder), _links(spark, folder))
 
 
 def employer_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Ads and top three skills per employer and place."""
     return measures.employer_profile(_ads(spark, folder), _links(spark, folder))
 
 
@@ -202,38 +239,47 @@ def employer_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def days_to_deadline_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Days between publication and deadline per occupation."""
     return market.days_to_deadline_stats(_ads(spark, folder))
 
 
 def approx_deadline_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of days open per occupation."""
     return market.approx_deadline_quantiles(_ads(spark, folder))
 
 
 def approx_distinct_employers(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct employers per region."""
     return market.approx_distinct_employers(_ads(spark, folder))
 
 
 def approx_top_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Skills holding at least 1% of all links, with their share."""
     return market.approx_top_skills(_links(spark, folder))
 
 
 def employer_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Employer count, top share and concentration index per region."""
     return market.employer_concentration(_ads(spark, folder))
 
 
 def skill_groups_per_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct ads per core skill group within each city."""
     return market.skill_groups_per_city(_ads(spark, folder), _links(spark, folder))
 
 
 def skill_demand_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly distinct ads per core skill group and their share of the week."""
     return market.skill_demand_trend(_ads(spark, folder), _links(spark, folder))
 
 
 def skill_lift_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more often a skill is asked for in a city than overall."""
     return market.skill_lift_by_city(_ads(spark, folder), _links(spark, folder))
 
 
 def open_ads_as_of(spark: SparkSession, folder: str, as_of: str = "2025-06-01 00:00:00") -> DataFrame:
+    """Distinct ads open for applications at a moment, per occupation."""
     return market.open_ads_as_of(_ads(spark, folder), as_of)
 
 
@@ -241,34 +287,42 @@ def open_ads_as_of(spark: SparkSession, folder: str, as_of: str = "2025-06-01 00
 
 
 def check_primary_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Key values held by more than one row, per table."""
     return quality.check_primary_keys(JobTables.load(spark, folder).as_dict())
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls in required columns."""
     return quality.check_not_null(JobTables.load(spark, folder).as_dict())
 
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Links pointing to no ad or no skill."""
     return quality.check_foreign_keys(JobTables.load(spark, folder).as_dict())
 
 
 def check_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    """Text longer than its declared width (UTF-16 units)."""
     return quality.check_lengths(JobTables.load(spark, folder).as_dict())
 
 
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts per table."""
     return quality.profile_tables(JobTables.load(spark, folder).as_dict())
 
 
 def region_city_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Cities placed in more than one region."""
     return quality.region_city_conflicts(_ads(spark, folder))
 
 
 def skill_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill names differing only in case, outer spaces or Unicode form."""
     return quality.skill_label_variants(read_table(spark, folder, "skills"))
 
 
 def employer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Employer names differing only in case, outer spaces or Unicode form."""
     return quality.employer_name_variants(_ads(spark, folder))
 
 
@@ -276,62 +330,77 @@ def employer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flatten_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw hits as fourteen flat text columns with lineage."""
     return normalize.flatten_ads(_pages(spark, folder))
 
 
 def parse_ad_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Both dates of every raw hit, parsed row by row."""
     return normalize.parse_ad_dates(_pages(spark, folder))
 
 
 def dedup_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """One ad per valid id, from its first copy."""
     return normalize.dedup_ads(_pages(spark, folder))
 
 
 def latest_ad_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """One ad per valid id, from its most recently fetched copy."""
     return normalize.latest_ad_versions(_pages(spark, folder))
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw hits that cannot become ads, with the reason."""
     return normalize.quarantine_rejects(_pages(spark, folder))
 
 
 def explode_skills(spark: SparkSession, folder: str) -> DataFrame:
+    """Every skill label of every copy of every valid ad."""
     return normalize.explode_skills(_pages(spark, folder))
 
 
 def dedup_skill_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct (ad, skill name, skill type) links."""
     return normalize.dedup_skill_links(_pages(spark, folder))
 
 
 def skill_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct skill names numbered 1..n in code-point order."""
     return normalize.skill_dimension(_pages(spark, folder))
 
 
 def skill_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct links with their skill ids."""
     return normalize.skill_bridge(_pages(spark, folder))
 
 
 def validate_raw_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Defects in the raw responses by kind."""
     return history.validate_raw_pages(_pages(spark, folder))
 
 
 def ad_fetch_history(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last fetch, copies, terms and titles per ad."""
     return history.ad_fetch_history(_pages(spark, folder))
 
 
 def ad_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Content versions of each ad with the period each was in force."""
     return history.ad_version_history(_pages(spark, folder))
 
 
 def new_ads_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Ads fetched per day and how many were new."""
     return history.new_ads_per_day(_pages(spark, folder))
 
 
 def term_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Responses, hits, distinct and exclusive ads per search term."""
     return history.term_coverage(_pages(spark, folder))
 
 
 def reconcile_published_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """New, unchanged or changed status of each fetched ad against the published ads."""
     return merge.reconcile_published_ads(normalize.dedup_ads(_pages(spark, folder)), _ads(spark, folder))
 
 
@@ -406,14 +475,17 @@ def stream_skill_mentions_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def skill_cooccurrence(spark: SparkSession, folder: str, min_ads: int = 5) -> DataFrame:
+    """Skill pairs found together in at least min_ads ads."""
     return graph.skill_cooccurrence(_links(spark, folder), min_ads)
 
 
 def skill_clusters(spark: SparkSession, folder: str, min_ads: int = 20) -> DataFrame:
+    """Connected clusters of frequently co-occurring skills."""
     return graph.skill_clusters(_links(spark, folder), min_ads)
 
 
 def skill_centrality(spark: SparkSession, folder: str) -> DataFrame:
+    """PageRank of skills in the weighted co-occurrence graph."""
     return graph.skill_centrality(_links(spark, folder))
 
 
@@ -421,10 +493,12 @@ def skill_centrality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of ads with nearly identical descriptions."""
     return text_mining.near_duplicate_ads(_ads(spark, folder))
 
 
 def skills_from_descriptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Known skills named in each ad's description."""
     return text_mining.skills_from_descriptions(_ads(spark, folder), read_table(spark, folder, "skills"))
 
 
@@ -439,3 +513,17 @@ def occupation_classifier(spark: SparkSession, folder: str) -> DataFrame:
     spark.createDataFrame([(result.holdout_accuracy,)], "holdout_accuracy double").write.json(f"{base}/metrics")
     print(f"occupation_classifier: hold-out accuracy {result.holdout_accuracy:.4f} (model at {result.model_path})")
     return result.predictions
+
+
+
+# Landed JSON lines -------------------------------------------------------------------------------
+
+
+def landed_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """One ad per valid id normalized from the landed JSON-line responses, first copy wins."""
+    return normalize.dedup_ads(raw.landed_as_pages(read_table(spark, folder, "landed_responses")))
+
+
+def landed_payload_defects(spark: SparkSession, folder: str) -> DataFrame:
+    """Defects of the landed JSON-line payloads by kind."""
+    return raw.landed_payload_defects(read_table(spark, folder, "landed_responses"))
