@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.filters import FILTER_COLUMNS, JobFilter
 from hirelens.operators.joins import ads_left_skills, extended_filters
-from hirelens.session import checked_broadcast
+from hirelens.session import BROADCAST_ROW_LIMIT
 
 TOP_N = 20
 LISTING_COLUMNS = [
@@ -217,8 +217,21 @@ def _mask(values: list[Column]) -> Column:
     return out
 
 
-def _saved_filter_combos(saved_filters: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(filter_id -> combo_id mapping, distinct combos with their mask)."""
+@dataclass(frozen=True)
+class _FilterPlan:
+    mapping: DataFrame  # filter_id -> combo_id, mask
+    combos: DataFrame  # combo_id, mask, filter columns
+    masks: list[int]  # filter shapes present, the empty one excluded
+    broadcast: bool  # whether the combos are few enough to broadcast
+
+
+def _saved_filter_plan(saved_filters: DataFrame) -> _FilterPlan:
+    """Distinct selections ("combos"), the filter-to-combo mapping and the shapes present.
+
+    One small job returns every shape with its combo count; the shapes (at most
+    64) drive the expansion and the total decides whether the combos side is
+    broadcast, so its size is proven before it is shipped.
+    """
     # An aggregate (with map-side combine) rather than a window, so many
     # identical selections never gather in one task.
     combos = (
@@ -226,19 +239,24 @@ def _saved_filter_combos(saved_filters: DataFrame) -> tuple[DataFrame, DataFrame
         .agg(F.min("filter_id").alias("combo_id"))
         .withColumn("mask", _mask([F.col(c) for c in FILTER_COLUMNS]))
     )
-    side = checked_broadcast(combos.select("combo_id", "mask", *[F.col(c).alias(f"c_{c}") for c in FILTER_COLUMNS]))
+    shapes = combos.groupBy("mask").agg(F.count(F.lit(1)).alias("n")).collect()
+    small = sum(r["n"] for r in shapes) <= BROADCAST_ROW_LIMIT
+    side = combos.select("combo_id", "mask", *[F.col(c).alias(f"c_{c}") for c in FILTER_COLUMNS])
+    if small:
+        side = F.broadcast(side)
     cond = None
     for c in FILTER_COLUMNS:
         eq = F.col(c).eqNullSafe(F.col(f"c_{c}"))
         cond = eq if cond is None else cond & eq
     mapping = saved_filters.join(side, cond, "inner").select("filter_id", "combo_id", "mask")
-    return mapping, combos.select("combo_id", "mask", *FILTER_COLUMNS)
+    masks = sorted(r["mask"] for r in shapes if r["mask"] != 0)
+    return _FilterPlan(mapping, combos.select("combo_id", "mask", *FILTER_COLUMNS), masks, small)
 
 
-def _rows_per_combo(rows: DataFrame, combos: DataFrame, masks: list[int]) -> DataFrame:
+def _rows_per_combo(rows: DataFrame, plan: _FilterPlan) -> DataFrame:
     """Rows tagged with every non-empty combo they pass (``combo_id`` column added)."""
     keys = []
-    for m in masks:
+    for m in plan.masks:
         set_cols = [c for i, c in enumerate(FILTER_COLUMNS) if m & (1 << i)]
         ok = F.lit(True)
         for c in set_cols:
@@ -251,12 +269,14 @@ def _rows_per_combo(rows: DataFrame, combos: DataFrame, masks: list[int]) -> Dat
             )
         )
     expanded = rows.select("*", F.explode(F.array(*keys)).alias("_key")).where(F.col("_key.ok"))
-    expanded = expanded.select("*", *[F.col(f"_key.k_{c}").alias(f"k_{c}") for c in FILTER_COLUMNS], F.col("_key.mask").alias("k_mask")).drop("_key")
-    combo_side = checked_broadcast(
-        combos.where(F.col("mask") != 0).select(
-            "combo_id", F.col("mask").alias("c_mask"), *[F.col(c).alias(f"c_{c}") for c in FILTER_COLUMNS]
-        )
+    expanded = expanded.select(
+        "*", *[F.col(f"_key.k_{c}").alias(f"k_{c}") for c in FILTER_COLUMNS], F.col("_key.mask").alias("k_mask")
+    ).drop("_key")
+    combo_side = plan.combos.where(F.col("mask") != 0).select(
+        "combo_id", F.col("mask").alias("c_mask"), *[F.col(c).alias(f"c_{c}") for c in FILTER_COLUMNS]
     )
+    if plan.broadcast:
+        combo_side = F.broadcast(combo_side)
     cond = F.col("k_mask") == F.col("c_mask")
     for c in FILTER_COLUMNS:
         cond = cond & F.col(f"k_{c}").eqNullSafe(F.col(f"c_{c}"))
@@ -270,12 +290,12 @@ def _dashboard_rows(ads: DataFrame, links: DataFrame) -> DataFrame:
 
 def dashboard_per_saved_filter(saved_filters: DataFrame, ads: DataFrame, links: DataFrame) -> DataFrame:
     """Headline counts of every saved filter in one batch; zeros for filters nothing passes."""
-    mapping, combos = _saved_filter_combos(saved_filters)
-    masks = sorted(r["mask"] for r in combos.select("mask").distinct().collect() if r["mask"] != 0)
+    plan = _saved_filter_plan(saved_filters)
+    mapping = plan.mapping
     rows = _dashboard_rows(ads, links)
     parts = []
-    if masks:
-        tagged = _rows_per_combo(rows, combos, masks)
+    if plan.masks:
+        tagged = _rows_per_combo(rows, plan)
         parts.append(
             tagged.groupBy("combo_id").agg(
                 F.count_distinct("job_id").alias("total_job_ads"),
@@ -301,14 +321,14 @@ def top_skills_per_saved_filter(
     saved_filters: DataFrame, ads: DataFrame, links: DataFrame, n: int = TOP_N
 ) -> DataFrame:
     """The ``n`` skills in the most distinct ads for every saved filter, ranked 1..n."""
-    mapping, combos = _saved_filter_combos(saved_filters)
-    masks = sorted(r["mask"] for r in combos.select("mask").distinct().collect() if r["mask"] != 0)
+    plan = _saved_filter_plan(saved_filters)
+    mapping = plan.mapping
     rows = _dashboard_rows(ads, links).where(F.col("skill_name").isNotNull())
     counts = rows.groupBy("skill_name").agg(F.count_distinct("job_id").alias("job_count")).select(
         F.lit(None).cast("bigint").alias("combo_id"), F.lit(0).alias("mask"), "skill_name", "job_count"
     )
-    if masks:
-        tagged = _rows_per_combo(rows, combos, masks)
+    if plan.masks:
+        tagged = _rows_per_combo(rows, plan)
         per_combo = tagged.groupBy("combo_id", "skill_name").agg(F.count_distinct("job_id").alias("job_count"))
         counts = counts.unionByName(per_combo.withColumn("mask", F.lit(None).cast("int")))
     rank = Window.partitionBy("combo_id", "mask").orderBy(F.col("job_count").desc(), "skill_name")

@@ -107,13 +107,15 @@ def near_duplicate_ads(
 # Skills named in descriptions ---------------------------------------------------------------------
 
 
-def _find_skills(vocabulary: list[tuple[str, int, str]]):
+def _find_skills(vocabulary):
+    """Task function scanning descriptions for the names in the broadcast ``vocabulary``."""
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         import ahocorasick
 
         automaton = ahocorasick.Automaton()
         by_key: dict[str, list[tuple[int, str]]] = {}
-        for key, skill_id, name in vocabulary:
+        for key, skill_id, name in vocabulary.value:
             by_key.setdefault(key, []).append((skill_id, name))
         for key, entries in by_key.items():
             automaton.add_word(key, (key, entries))
@@ -149,8 +151,9 @@ def skills_from_descriptions(ads: DataFrame, skills: DataFrame, chunk_size: int
     A skill matches when its trimmed, lower-cased name occurs in the
     lower-cased description as a whole word (no letter or digit right before
     or after).  Each task scans its descriptions once with an Aho-Corasick
-    automaton of the vocabulary; the vocabulary travels with the task, in
-    chunks of at most ``chunk_size`` names, so its size is always bounded.
+    automaton of the vocabulary.  The vocabulary is counted first and shipped
+    as broadcast variables of at most ``chunk_size`` names each, one scan per
+    chunk, so what is broadcast is always bounded.
     """
     vocab = skills.where(F.length(F.trim(F.col("skill_name"))) >= 2).select(
         F.col("skill_id").cast("bigint").alias("skill_id"), "skill_name"
@@ -167,7 +170,9 @@ def skills_from_descriptions(ads: DataFrame, skills: DataFrame, chunk_size: int
         rows = keyed.where(F.col("_chunk") == chunk).collect()
         entries = [(r["skill_name"].strip().lower(), int(r["skill_id"]), r["skill_name"]) for r in rows]
         if entries:
-            results.append(docs.mapInPandas(_find_skills(entries), schema))
+            # A broadcast variable ships the chunk once per executor, not once per task.
+            shared = ads.sparkSession.sparkContext.broadcast(entries)
+            results.append(docs.mapInPandas(_find_skills(shared), schema))
     if not results:
         return ads.sparkSession.createDataFrame([], schema)
     out = results[0]

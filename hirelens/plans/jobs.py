@@ -329,6 +329,11 @@ def employer_name_variants(spark: SparkSession, folder: str) -> DataFrame:
 # Raw responses -----------------------------------------------------------------------------------
 
 
+def explode_hits(spark: SparkSession, folder: str) -> DataFrame:
+    """Every element of every response's hits with its position; null elements kept."""
+    return normalize.explode_hits(_pages(spark, folder))
+
+
 def flatten_ads(spark: SparkSession, folder: str) -> DataFrame:
     """Raw hits as fourteen flat text columns with lineage."""
     return normalize.flatten_ads(_pages(spark, folder))

@@ -32,9 +32,10 @@ def normalize_search_pages(spark: SparkSession, pages: DataFrame, base: str) ->
     all nothing is written and no rows are returned.  Returns
     ``(table_name, row_count)`` of the published tables.
     """
-    ads = normalize.dedup_ads(pages)
-    if ads.limit(1).count() == 0:
+    # Any valid hit at all?  The copies answer without the dedup shuffle.
+    if normalize.ad_copies(pages).limit(1).count() == 0:
         return spark.createDataFrame([], "table_name string, row_count bigint")
+    ads = normalize.dedup_ads(pages)
     run_id, run_path = release.new_run_path(base)
     links = normalize.dedup_skill_links(pages)
     release.write_run(
