@@ -8,6 +8,8 @@ as "the first copy of an ad" never depend on row order or partitioning.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -191,6 +193,65 @@ def attach_skill_ids(links: DataFrame, skills: DataFrame) -> DataFrame:
     return links.join(skills, "skill_name", "inner").select("job_id", "skill_id", "skill_name", "skill_type")
 
 
+def hit_rows(pages: DataFrame) -> DataFrame:
+    """Every element of ``hits`` flattened once: lineage, reject reason, typed ad columns, labels.
+
+    This single pass over the nested responses feeds all published tables
+    (see ``normalize_all``): valid copies are the rows without a reason,
+    rejects the rows with one, and the skill lists stay as label arrays.
+    """
+    raw_id = F.col("hit.id")
+    return explode_hits(pages).select(
+        *PAGE_COLUMNS,
+        "pos",
+        raw_id.alias("raw_id"),
+        reject_reason(F.col("hit"), raw_id).alias("reason"),
+        parse_job_id(_text(raw_id)).alias("job_id"),
+        *[
+            (parse_ad_timestamp(_text(F.col(f"hit.{path}"))) if name in DATE_COLUMNS else _text(F.col(f"hit.{path}"))).alias(name)
+            for name, path in AD_FIELDS
+        ],
+        F.col("hit.must_have.skills").alias("must_have_labels"),
+        F.col("hit.nice_to_have.skills").alias("nice_to_have_labels"),
+    )
+
+
+def _links_from_rows(rows: DataFrame) -> DataFrame:
+    copies = rows.where(F.col("reason").isNull()).select(
+        "job_id",
+        F.array(
+            F.struct(F.lit(MUST_HAVE).alias("skill_type"), F.col("must_have_labels").alias("labels")),
+            F.struct(F.lit(NICE_TO_HAVE).alias("skill_type"), F.col("nice_to_have_labels").alias("labels")),
+        ).alias("lists"),
+    )
+    entries = copies.select("job_id", F.inline("lists")).select("job_id", "skill_type", F.explode("labels").alias("entry"))
+    return entries.select("job_id", F.col("entry.label").alias("skill_name"), "skill_type").where(
+        F.col("skill_name").isNotNull() & (F.col("skill_name") != "")
+    )
+
+
+@dataclass(frozen=True)
+class NormalizedTables:
+    job_ads: DataFrame
+    skill_links: DataFrame  # distinct (job_id, skill_name, skill_type), before ids
+    rejects: DataFrame
+
+
+def normalize_all(pages: DataFrame, checkpoint: bool = True) -> NormalizedTables:
+    """Ads, distinct skill links and rejects from one pass over the raw responses.
+
+    The flattened hit rows are written once as a reliable checkpoint, so the
+    nested responses are decoded a single time however many tables follow.
+    """
+    rows = hit_rows(pages)
+    if checkpoint:
+        rows = rows.checkpoint()
+    copies = rows.where(F.col("reason").isNull())
+    ads = _one_copy_per_ad(copies, [F.col("source"), F.col("pos"), F.col("page_id")])
+    rejects = rows.where(F.col("reason").isNotNull()).select("page_id", "source", "pos", "raw_id", "reason")
+    return NormalizedTables(ads, _links_from_rows(rows).distinct(), rejects)
+
+
 def skill_bridge(pages: DataFrame) -> DataFrame:
     """The ad-skill table: every distinct link with the id of its skill name."""
     links = dedup_skill_links(pages)

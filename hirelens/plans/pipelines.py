@@ -32,17 +32,17 @@ def normalize_search_pages(spark: SparkSession, pages: DataFrame, base: str) ->
     all nothing is written and no rows are returned.  Returns
     ``(table_name, row_count)`` of the published tables.
     """
-    # Any valid hit at all?  The copies answer without the dedup shuffle.
-    if normalize.ad_copies(pages).limit(1).count() == 0:
+    normalized = normalize.normalize_all(pages)
+    # Any valid hit at all?  Answered from the checkpointed hit rows.
+    if normalized.job_ads.select("job_id").limit(1).count() == 0:
         return spark.createDataFrame([], "table_name string, row_count bigint")
-    ads = normalize.dedup_ads(pages)
     run_id, run_path = release.new_run_path(base)
-    links = normalize.dedup_skill_links(pages)
+    links = normalized.skill_links
     release.write_run(
         {
-            "job_ads": ads,
+            "job_ads": normalized.job_ads,
             "skills": normalize.skill_dimension_from_links(links),
-            "rejects": normalize.quarantine_rejects(pages),
+            "rejects": normalized.rejects,
         },
         run_path,
     )

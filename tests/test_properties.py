@@ -89,3 +89,10 @@ def test_bundle_panels_match_single_queries(spark, data_dir):
     assert _same(bundle.top_skills, dashboard.dash_top_skills(ads, links, f))
     assert _same(bundle.jobs_by_city, dashboard.dash_jobs_by_city(ads, links, f))
     assert bundle.job_ads.count() == dashboard.dash_job_listing(ads, links, f).count()
+
+
+def test_one_pass_normalization_equals_the_single_operators(pages):
+    both = normalize.normalize_all(pages, checkpoint=False)
+    assert _same(both.job_ads, normalize.dedup_ads(pages))
+    assert _same(both.skill_links, normalize.dedup_skill_links(pages))
+    assert _same(both.rejects, normalize.quarantine_rejects(pages))
