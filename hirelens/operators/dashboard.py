@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirelens.functions.filters import FILTER_COLUMNS, JobFilter
 from hirelens.operators.joins import ads_left_skills, extended_filters
-from hirelens.session import BROADCAST_ROW_LIMIT
+from hirelens.session import BROADCAST_ROW_LIMIT, reliable_checkpoint
 
 TOP_N = 20
 LISTING_COLUMNS = [
@@ -170,7 +170,7 @@ def dash_bundle(
         "job_id", "skill_id", "skill_name", "skill_type", *LISTING_COLUMNS
     )
     if snapshot:
-        rows = rows.checkpoint(eager=True)
+        rows = reliable_checkpoint(rows)
     return DashboardBundle(
         kpis=kpis(rows),
         top_skills=top_skills_panel(rows),

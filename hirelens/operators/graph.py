@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.session import reliable_checkpoint
+
 
 def ad_skill_sets(links: DataFrame) -> DataFrame:
     """Distinct skill-name sets with the number of ads holding each: ``(skills, ads)``.
@@ -69,16 +71,16 @@ def skill_clusters(links: DataFrame, min_ads: int = 20, max_rounds: int = 100) -
     label among itself and its neighbours until no label changes; the label
     is then the smallest name of its component.
     """
-    edges = _undirected(skill_cooccurrence(links, min_ads)).select("src", "dst").checkpoint()
-    labels = edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
+    edges = reliable_checkpoint(_undirected(skill_cooccurrence(links, min_ads)).select("src", "dst"))
+    labels = reliable_checkpoint(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
-        updated = (
-            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old"))
-            .checkpoint()
+        updated = reliable_checkpoint(
+            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
+                "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
+            )
         )
         changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
         labels = updated.select("node", "label")
@@ -100,13 +102,13 @@ def skill_centrality(
     """
     edges = _undirected(cooccurrence_counts(links))
     out_weight = edges.groupBy("src").agg(F.sum("ads").alias("w_out"))
-    transitions = edges.join(out_weight, "src").select("src", "dst", (F.col("ads") / F.col("w_out")).alias("p")).checkpoint()
+    transitions = reliable_checkpoint(edges.join(out_weight, "src").select("src", "dst", (F.col("ads") / F.col("w_out")).alias("p")))
     nodes = transitions.select(F.col("src").alias("node")).distinct()
     n = nodes.count()
     if n == 0:
         return nodes.select(F.col("node").alias("skill_name"), F.lit(0.0).alias("score"))
     teleport = (1.0 - damping) / n
-    scores = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint()
+    scores = reliable_checkpoint(nodes.select("node", F.lit(1.0 / n).alias("score")))
     rounds = 0
     while rounds < max_rounds:
         previous = scores
@@ -115,7 +117,7 @@ def skill_centrality(
                 F.sum(F.col("score") * F.col("p")).alias("inflow")
             )
             scores = flow.select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"))
-        scores = scores.checkpoint()
+        scores = reliable_checkpoint(scores)
         rounds += check_every
         delta = (
             scores.join(previous.withColumnRenamed("score", "before"), "node")

@@ -34,7 +34,10 @@ def ad_version_history(pages: DataFrame) -> DataFrame:
     are joined back afterwards by the copy's ``(page_id, pos)``.
     """
     copies = ad_copies(pages)
-    digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in AD_CONTENT_COLUMNS])), 256)
+    # Timestamps enter as full-precision text; null fields drop out of the JSON,
+    # and field names keep ``{"title": x}`` apart from ``{"city": x}``.
+    content = F.struct(*[F.col(c).cast("string").alias(c) for c in AD_CONTENT_COLUMNS])
+    digest = F.sha2(F.to_json(content), 256)
     narrow = copies.select("job_id", "fetched_at", "source", "pos", "page_id", digest.alias("digest"))
     order = Window.partitionBy("job_id").orderBy("fetched_at", "source", "pos", "page_id")
     starts = narrow.withColumn("_prev", F.lag("digest").over(order)).where(

@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.session import reliable_checkpoint
+
 from hirelens.functions.dates import parse_ad_timestamp
 from hirelens.functions.ids import parse_job_id, reject_reason
 from hirelens.schema import AD_CONTENT_COLUMNS, AD_FIELDS, DATE_COLUMNS, MUST_HAVE, NICE_TO_HAVE
@@ -168,7 +170,7 @@ def number_in_order(values: DataFrame, column: str, id_column: str) -> DataFrame
     # Written once (reliable checkpoint) so the sizes and the join below read
     # the same rows: recomputing the range shuffle could coalesce partitions
     # differently at run time and shift the partition numbers.
-    tagged = tagged.checkpoint()
+    tagged = reliable_checkpoint(tagged)
     sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -245,7 +247,7 @@ def normalize_all(pages: DataFrame, checkpoint: bool = True) -> NormalizedTables
     """
     rows = hit_rows(pages)
     if checkpoint:
-        rows = rows.checkpoint()
+        rows = reliable_checkpoint(rows)
     copies = rows.where(F.col("reason").isNull())
     ads = _one_copy_per_ad(copies, [F.col("source"), F.col("pos"), F.col("page_id")])
     rejects = rows.where(F.col("reason").isNotNull()).select("page_id", "source", "pos", "raw_id", "reason")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.functions.text import shingles, words
-from hirelens.session import BROADCAST_ROW_LIMIT
+from hirelens.session import BROADCAST_ROW_LIMIT, reliable_checkpoint
 
 # MinHash parameters: BANDS bands of ROWS hashes each.  A pair with shingle
 # Jaccard similarity s becomes a candidate with probability
@@ -61,7 +61,7 @@ def near_duplicate_ads(
     docs = docs.withColumn("set_id", F.xxhash64("set"))
     membership = docs.select("set_id", F.col("job_id")).distinct()
     # One representative per distinct shingle set; the members stay as rows.
-    sets = docs.groupBy("set_id").agg(F.first("set").alias("set")).checkpoint()
+    sets = reliable_checkpoint(docs.groupBy("set_id").agg(F.first("set").alias("set")))
     signatures = sets.select("set_id", _minhash(F.col("set")).alias("sig"))
     bands = signatures.select(
         "set_id",

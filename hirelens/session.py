@@ -35,23 +35,37 @@ def build_session(master: str | None = None, app_name: str = "hirelens", **conf:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder for checkpoints and job output.
 
-    Jobs that must write intermediate or output tables without a location of
-    their own write below this folder, so the files live on storage every
-    executor can reach and survive the loss of any one of them.
+    This is the folder the cluster names in ``spark.checkpoint.dir``.  Only
+    when that is unset does it fall back to ``_checkpoints`` below the
+    session's warehouse folder (``spark.sql.warehouse.dir``, also shared
+    storage on a cluster), and registers that as the checkpoint folder.
     """
     path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for checkpoints and job output"
-        )
-    return path
+    if path:
+        return path
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if not configured:
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(configured)
+    return spark.sparkContext.getCheckpointDir()
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints have a folder; returns it."""
+    return work_dir(spark)
+
+
+def reliable_checkpoint(df: DataFrame) -> DataFrame:
+    """``df`` written once to the shared checkpoint folder, its lineage cut.
+
+    Unlike a local checkpoint, the data survives the loss of the executor that
+    computed it.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def fresh_dir(spark: SparkSession, purpose: str) -> str:

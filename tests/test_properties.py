@@ -96,3 +96,21 @@ def test_one_pass_normalization_equals_the_single_operators(pages):
     assert _same(both.job_ads, normalize.dedup_ads(pages))
     assert _same(both.skill_links, normalize.dedup_skill_links(pages))
     assert _same(both.rejects, normalize.quarantine_rejects(pages))
+
+
+def test_explode_hits_keeps_positions_and_null_elements(pages):
+    exploded = normalize.explode_hits(pages)
+    expected = pages.select(F.sum(F.coalesce(F.size("hits"), F.lit(0)))).first()[0]
+    assert exploded.count() == expected
+    gaps = exploded.groupBy("page_id").agg((F.max("pos") + 1 - F.count(F.lit(1))).alias("gap")).where("gap <> 0")
+    assert gaps.count() == 0
+
+
+def test_landed_payload_defects_counts(spark):
+    from hirelens.sources.raw import landed_payload_defects
+
+    # Made-up landed payloads for the test: one good, one cut short, one empty, one without hits.
+    docs = ['{"hits":[{"id":"1"}]}', '{"hits":[{"id":', "", "{}", '{"hits":[]}']
+    df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "response_id bigint, payload string")
+    got = {r.check_name: r.violations for r in landed_payload_defects(df).collect()}
+    assert got == {"malformed": 2, "empty_payload": 1, "hits_missing_or_null": 1, "hits_empty": 1}

@@ -195,3 +195,36 @@ def test_release_switches_only_after_checks(spark, data_dir, scratch):
     tables = release.read_release(spark, scratch, ["skills", "job_ad_skills"])
     orphan = tables["job_ad_skills"].join(tables["skills"], ["skill_id", "skill_name"], "left_anti")
     assert orphan.count() == 0
+
+
+def test_landed_ads_match_python_parsing(spark, data_dir):
+    import re as _re
+
+    import duckdb
+
+    from hirelens.plans import jobs
+
+    folder = f"{data_dir}/sf0.01"
+    rows = duckdb.sql(f"SELECT response_id, slug, run, payload FROM '{folder}/landed_responses.parquet'").fetchall()
+    best = {}
+    for response_id, slug, run, payload in rows:
+        try:
+            doc = json.loads(payload)
+        except ValueError:
+            continue
+        if not isinstance(doc, dict) or not isinstance(doc.get("hits"), list):
+            continue
+        source = f"job_ads_{slug}_{run}.json"
+        for pos, hit in enumerate(doc["hits"]):
+            if not isinstance(hit, dict) or hit.get("id") is None:
+                continue
+            raw_id = str(hit["id"]) if not isinstance(hit["id"], str) else hit["id"]
+            m = _re.fullmatch(r"\s*([+-]?[0-9]+)\s*", raw_id)
+            if not m or not -(2**63) <= int(m.group(1)) < 2**63:
+                continue
+            key = (source, pos, response_id)
+            job_id = int(m.group(1))
+            if job_id not in best or key < best[job_id][0]:
+                best[job_id] = (key, hit.get("headline") or None)
+    got = {r.job_id: r.title for r in jobs.landed_ads(spark, folder).collect()}
+    assert got == {k: v[1] for k, v in best.items()}
