@@ -18,7 +18,7 @@ def folder(data_dir):
 
 
 def _cooccurrence(folder):
-    rows = duckdb.sql(
+    rows = duckdb.connect().sql(
         f"SELECT DISTINCT job_id, skill_name FROM '{folder}/job_ad_skills.parquet' WHERE job_id IS NOT NULL"
     ).fetchall()
     per_ad = defaultdict(set)
@@ -86,7 +86,7 @@ WORD = re.compile(r"[^\W_]+")
 
 
 def _shingle_sets(folder):
-    rows = duckdb.sql(
+    rows = duckdb.connect().sql(
         f"SELECT job_id, description FROM '{folder}/job_ads.parquet' WHERE job_id IS NOT NULL AND description IS NOT NULL"
     ).fetchall()
     sets = defaultdict(list)
@@ -117,8 +117,8 @@ def test_near_duplicates_recall_and_precision(spark, folder):
 
 
 def test_skills_from_descriptions_brute_force(spark, folder):
-    skills = duckdb.sql(f"SELECT skill_id, skill_name FROM '{folder}/skills.parquet'").fetchall()
-    docs = duckdb.sql(
+    skills = duckdb.connect().sql(f"SELECT skill_id, skill_name FROM '{folder}/skills.parquet'").fetchall()
+    docs = duckdb.connect().sql(
         f"SELECT job_id, description FROM '{folder}/job_ads.parquet' WHERE job_id IS NOT NULL AND description IS NOT NULL"
     ).fetchall()
     expected = set()
@@ -169,20 +169,20 @@ def test_approximations_within_bounds(spark, folder):
     links = read_table(spark, folder, "job_ad_skills")
     est = {r.region: r.employers_estimate for r in market.approx_distinct_employers(ads).collect()}
     exact = dict(
-        duckdb.sql(
+        duckdb.connect().sql(
             f"SELECT region, count(DISTINCT employer_name) FROM '{folder}/job_ads.parquet' "
             "WHERE region IS NOT NULL AND employer_name IS NOT NULL GROUP BY region"
         ).fetchall()
     )
     assert set(est) == set(exact)
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
-    shares = dict(duckdb.sql(f"SELECT skill_name, count(*) / sum(count(*)) OVER () FROM '{folder}/job_ad_skills.parquet' GROUP BY 1").fetchall())
+    shares = dict(duckdb.connect().sql(f"SELECT skill_name, count(*) / sum(count(*)) OVER () FROM '{folder}/job_ad_skills.parquet' GROUP BY 1").fetchall())
     got = {r.skill_name: r.est_share for r in market.approx_top_skills(links).collect()}
     assert {k for k, v in shares.items() if v >= 0.01} <= set(got)
     assert all(shares[k] >= 0.005 and abs(v - shares[k]) <= 0.05 * shares[k] for k, v in got.items())
     q = market.approx_deadline_quantiles(ads).collect()
     days = defaultdict(list)
-    for occ, d in duckdb.sql(
+    for occ, d in duckdb.connect().sql(
         f"SELECT occupation, (epoch_us(application_deadline) - epoch_us(publication_date)) / 86400e6 FROM '{folder}/job_ads.parquet' "
         "WHERE occupation IS NOT NULL AND publication_date IS NOT NULL AND application_deadline IS NOT NULL"
     ).fetchall():

@@ -77,7 +77,7 @@ def test_filter_combinations_match_sql(spark, data_dir, city, skill_type, occupa
         SELECT count(DISTINCT a.job_id), count(DISTINCT l.skill_id), count(DISTINCT a.employer_name), count(DISTINCT a.city)
         FROM '{folder}/job_ads.parquet' a LEFT JOIN '{folder}/job_ad_skills.parquet' l ON a.job_id = l.job_id
         WHERE {' AND '.join(conds)}"""
-    assert got == duckdb.execute(sql, params).fetchone()
+    assert got == duckdb.connect().execute(sql, params).fetchone()
 
 
 def test_bundle_panels_match_single_queries(spark, data_dir):

@@ -205,7 +205,7 @@ def test_landed_ads_match_python_parsing(spark, data_dir):
     from hirelens.plans import jobs
 
     folder = f"{data_dir}/sf0.01"
-    rows = duckdb.sql(f"SELECT response_id, slug, run, payload FROM '{folder}/landed_responses.parquet'").fetchall()
+    rows = duckdb.connect().sql(f"SELECT response_id, slug, run, payload FROM '{folder}/landed_responses.parquet'").fetchall()
     best = {}
     for response_id, slug, run, payload in rows:
         try:
