@@ -64,17 +64,18 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def skill_clusters(links: DataFrame, min_ads: int = 20, max_rounds: int = 100) -> DataFrame:
-    """Connected components of the graph of pairs sharing at least ``min_ads`` ads.
+def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+    """``(node, label)``: the smallest node of each connected component of ``(src, dst)`` edges.
 
-    Each name starts labelled by itself and repeatedly takes the smallest
-    label among itself and its neighbours until no label changes; the label
-    is then the smallest name of its component.
+    Each node starts labelled by itself and repeatedly takes the smallest
+    label among itself and its neighbours until no label changes.  Each round
+    is a join and an aggregate, checkpointed so lineage stays one round long.
     """
-    edges = reliable_checkpoint(_undirected(skill_cooccurrence(links, min_ads)).select("src", "dst"))
-    labels = reliable_checkpoint(edges.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
+    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    both = reliable_checkpoint(both.distinct())
+    labels = reliable_checkpoint(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
-        offered = edges.join(labels.withColumnRenamed("node", "src"), "src").select(
+        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
         updated = reliable_checkpoint(
@@ -86,6 +87,16 @@ def skill_clusters(links: DataFrame, min_ads: int = 20, max_rounds: int = 100) -
         labels = updated.select("node", "label")
         if changed == 0:
             break
+    return labels
+
+
+def skill_clusters(links: DataFrame, min_ads: int = 20) -> DataFrame:
+    """Connected components of the graph of pairs sharing at least ``min_ads`` ads.
+
+    ``cluster`` is the smallest name (code-point order) of the component.
+    """
+    pairs = skill_cooccurrence(links, min_ads).select(F.col("skill_a").alias("src"), F.col("skill_b").alias("dst"))
+    labels = connected_components(pairs)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(F.col("node").alias("skill_name"), F.col("label").alias("cluster"), "cluster_size")
 

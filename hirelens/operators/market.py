@@ -150,3 +150,13 @@ def open_ads_as_of(ads: DataFrame, as_of: str = "2025-06-01 00:00:00") -> DataFr
     )
     counts = open_rows.groupBy("occupation").agg(F.count_distinct("job_id").alias("open_ads"))
     return counts.orderBy(F.col("open_ads").desc(), "occupation")
+
+
+def salary_type_by_occupation(ads: DataFrame) -> DataFrame:
+    """Per occupation and salary type: distinct ads and their share of the occupation's ads with a salary type."""
+    rows = ads.where(F.col("job_id").isNotNull() & F.col("occupation").isNotNull() & F.col("salary_type").isNotNull())
+    pairs = rows.groupBy("occupation", "salary_type").agg(F.count_distinct("job_id").alias("job_count"))
+    totals = rows.groupBy("occupation").agg(F.count_distinct("job_id").alias("occupation_ads"))
+    return pairs.join(totals, "occupation").select(
+        "occupation", "salary_type", "job_count", "occupation_ads", (F.col("job_count") / F.col("occupation_ads")).alias("share")
+    )

@@ -179,3 +179,42 @@ def skills_from_descriptions(ads: DataFrame, skills: DataFrame, chunk_size: int
     for r in results[1:]:
         out = out.unionByName(r)
     return out.distinct()
+
+
+def repost_chains(ads: DataFrame, threshold: float = 0.8) -> DataFrame:
+    """Chains of ads reposted under new ids: same employer and title, near-identical description.
+
+    Two ids are linked when some row of each has the same non-null employer
+    and title and their descriptions are near duplicates (``near_duplicate_ads``).
+    Chains are the connected components of those links.  One row per member
+    of a chain of two or more ids: the chain's id (its smallest job_id), the
+    member's first publication, and the chain's length, first and last
+    publication.
+    """
+    from hirelens.operators.graph import connected_components
+
+    pairs = near_duplicate_ads(ads, threshold)
+    keyed = ads.where(F.col("job_id").isNotNull() & F.col("employer_name").isNotNull() & F.col("title").isNotNull()).select(
+        "job_id", "employer_name", "title"
+    ).distinct()
+    same = (
+        pairs.join(keyed.withColumnRenamed("job_id", "job_id_a"), "job_id_a")
+        .join(keyed.withColumnRenamed("job_id", "job_id_b"), ["job_id_b", "employer_name", "title"])
+        .select(F.col("job_id_a").alias("src"), F.col("job_id_b").alias("dst"))
+        .distinct()
+    )
+    members = connected_components(same)
+    published = ads.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.min("publication_date").alias("published"))
+    dated = members.join(published, members["node"] == published["job_id"], "left").select(
+        F.col("label").alias("chain_id"), F.col("node").alias("job_id"), "published"
+    )
+    # Chain-level figures come from an aggregate, so even a chain holding a
+    # large share of all ads never gathers its members in one task.
+    chains = dated.groupBy("chain_id").agg(
+        F.count(F.lit(1)).alias("chain_length"),
+        F.min("published").alias("first_published"),
+        F.max("published").alias("last_published"),
+    )
+    return dated.join(chains, "chain_id").select(
+        "chain_id", "job_id", "published", "chain_length", "first_published", "last_published"
+    )

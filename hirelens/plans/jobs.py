@@ -532,3 +532,14 @@ def landed_ads(spark: SparkSession, folder: str) -> DataFrame:
 def landed_payload_defects(spark: SparkSession, folder: str) -> DataFrame:
     """Defects of the landed JSON-line payloads by kind."""
     return raw.landed_payload_defects(read_table(spark, folder, "landed_responses"))
+
+
+
+def repost_chains(spark: SparkSession, folder: str) -> DataFrame:
+    """Chains of ads reposted under new ids."""
+    return text_mining.repost_chains(_ads(spark, folder))
+
+
+def salary_type_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
+    """Salary-type mix of each occupation."""
+    return market.salary_type_by_occupation(_ads(spark, folder))

@@ -199,3 +199,39 @@ def test_approximations_within_bounds(spark, folder):
             lo = values[max(0, math.floor(rank - 1 - 0.01 * len(values)))]
             hi = values[min(len(values) - 1, math.ceil(rank - 1 + 0.01 * len(values)))]
             assert lo <= got_v <= hi or abs(got_v - exact_v) <= 0.05 * abs(exact_v)
+
+
+def test_repost_chains_brute_force(spark, folder):
+    ads = read_table(spark, folder, "job_ads")
+    pairs = [(r.job_id_a, r.job_id_b) for r in text_mining.near_duplicate_ads(ads).collect()]
+    keys = defaultdict(set)
+    for job_id, employer, title in duckdb.connect().sql(
+        f"SELECT DISTINCT job_id, employer_name, title FROM '{folder}/job_ads.parquet' "
+        "WHERE job_id IS NOT NULL AND employer_name IS NOT NULL AND title IS NOT NULL"
+    ).fetchall():
+        keys[job_id].add((employer, title))
+    parent = {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for a, b in pairs:
+        if keys[a] & keys[b]:
+            parent.setdefault(a, a)
+            parent.setdefault(b, b)
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    expected = defaultdict(set)
+    for n in parent:
+        expected[find(n)].add(n)
+    got = defaultdict(set)
+    lengths = {}
+    for r in text_mining.repost_chains(ads).collect():
+        got[r.chain_id].add(r.job_id)
+        lengths[r.chain_id] = r.chain_length
+    assert {k: v for k, v in expected.items()} == dict(got)
+    assert all(lengths[k] == len(v) for k, v in got.items())
