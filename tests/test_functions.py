@@ -99,3 +99,15 @@ def test_variant_key(spark):
     df = spark.createDataFrame([("SQL",), ("sql",), ("SQL ",), ("Maskininlärning",), (None,)], "t string")
     got = [r[0] for r in df.select(variant_key(F.col("t"))).collect()]
     assert got == ["sql", "sql", "sql", "maskininlärning", None]
+
+
+def test_reports_can_group_under_a_collation(spark):
+    from hirelens.operators import reports
+
+    links = spark.createDataFrame(
+        [(1, "SQL"), (2, "sql"), (3, "SQL "), (4, "dbt")], "job_id bigint, skill_name string"
+    )
+    exact = {r.skill_name: r.job_count for r in reports.top_skills(links).collect()}
+    assert exact == {"SQL": 1, "sql": 1, "SQL ": 1, "dbt": 1}
+    blind = sorted(r.job_count for r in reports.top_skills(links, collation="UTF8_LCASE_RTRIM").collect())
+    assert blind == [1, 3]
