@@ -24,6 +24,9 @@ def build_session(master: str | None = None, app_name: str = "hirelens", **conf:
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Coalesce shuffle output to the advisory partition size rather than keeping
+        # many tiny partitions for parallelism.
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
