@@ -12,9 +12,6 @@ from hirelens.operators import merge, normalize, quality
 from hirelens.schema import AD_COLUMNS
 from hirelens.sources import release
 
-NORMALIZED_TABLES = ["job_ads", "skills", "job_ad_skills", "rejects"]
-
-
 def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     parts = [df.groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("row_count")) for name, df in tables.items()]
     out = parts[0]
@@ -26,58 +23,58 @@ def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
 def normalize_search_pages(spark: SparkSession, pages: DataFrame, base: str) -> DataFrame:
     """Normalize all raw responses and publish ads, skills, links and rejects as one release.
 
-    Skills are written before the links are numbered from the written copy,
-    so ids and names always agree.  The new tables must pass the key and
-    reference checks before ``CURRENT`` moves to them.  With no valid hit at
-    all nothing is written and no rows are returned.  Returns
+    The raw responses are decoded once; skill ids are numbered from a
+    checkpointed copy of the names, so the skills table and the links always
+    agree.
+    The tables are written once to an unpublished run folder and must pass
+    the key and reference checks there before ``CURRENT`` moves; a rerun on
+    the same input publishes nothing new.  With no
+    valid hit at all nothing is written and no rows are returned.  Returns
     ``(table_name, row_count)`` of the published tables.
     """
     normalized = normalize.normalize_all(pages)
     # Any valid hit at all?  Answered from the checkpointed hit rows.
     if normalized.job_ads.select("job_id").limit(1).count() == 0:
         return spark.createDataFrame([], "table_name string, row_count bigint")
-    run_id, run_path = release.new_run_path(base)
     links = normalized.skill_links
-    release.write_run(
-        {
-            "job_ads": normalized.job_ads,
-            "skills": normalize.skill_dimension_from_links(links),
-            "rejects": normalized.rejects,
-        },
-        run_path,
-    )
-    skills = spark.read.parquet(f"{run_path}/skills")
-    release.write_run({"job_ad_skills": normalize.attach_skill_ids(links, skills)}, run_path)
-    written = release.read_run(spark, run_path, NORMALIZED_TABLES)
-    checks = quality.check_primary_keys(written).unionByName(quality.check_foreign_keys(written))
-    failed = checks.where(F.col("violations") > 0).collect()
-    if failed:
-        raise ValueError("release not published; " + ", ".join(f"{r.table_name}.{r.check_name}={r.violations}" for r in failed))
-    release.point_to(spark, base, run_id)
-    return _counts(spark, written)
+    # Numbered from a checkpointed copy of the names, so every use sees the same ids.
+    skills = normalize.skill_dimension_from_links(links)
+    tables = {
+        "job_ads": normalized.job_ads,
+        "skills": skills,
+        "job_ad_skills": normalize.attach_skill_ids(links, skills),
+        "rejects": normalized.rejects,
+    }
+
+    def keys_and_references_hold(written: dict[str, DataFrame]) -> None:
+        checks = quality.check_primary_keys(written).unionByName(quality.check_foreign_keys(written))
+        failed = checks.where(F.col("violations") > 0).collect()
+        if failed:
+            raise ValueError(
+                "release not published; " + ", ".join(f"{r.table_name}.{r.check_name}={r.violations}" for r in failed)
+            )
+
+    return _counts(spark, release.publish_if_changed(spark, base, tables, check=keys_and_references_hold))
 
 
 def upsert_job_ads(spark: SparkSession, pages: DataFrame, published: DataFrame, base: str) -> DataFrame:
     """Merge new ads into the published ads and publish the result as a new release.
 
-    Rerunning with the same inputs publishes the same rows.  Returns the merged table.
+    Rerunning with the same inputs finds the same rows already published and
+    writes nothing.  Returns the merged table as published.
     """
     merged = merge.upsert_job_ads(normalize.dedup_ads(pages), published).select(*AD_COLUMNS)
-    run_id, run_path = release.new_run_path(base)
-    release.write_run({"job_ads": merged}, run_path)
-    release.point_to(spark, base, run_id)
-    return release.read_run(spark, run_path, ["job_ads"])["job_ads"]
+    return release.publish_if_changed(spark, base, {"job_ads": merged})["job_ads"]
 
 
 def upsert_skill_links(spark: SparkSession, pages: DataFrame, published_links: DataFrame, base: str) -> DataFrame:
-    """Merge new links into the published links, renumber the skills, publish both together."""
+    """Merge new links into the published links, renumber the skills, publish both together.
+
+    Skill ids come from a checkpointed copy of the names, so both tables agree;
+    a rerun on the same input publishes nothing new.
+    """
     new_links = normalize.dedup_skill_links(pages)
     refreshed = normalize.dedup_ads(pages).select("job_id")
     links, skills = merge.upsert_skill_links(new_links, refreshed, published_links)
-    run_id, run_path = release.new_run_path(base)
-    release.write_run({"skills": skills}, run_path)
-    written_skills = spark.read.parquet(f"{run_path}/skills")
-    merged = links.drop("skill_id").join(written_skills, "skill_name").select("job_id", "skill_id", "skill_name", "skill_type")
-    release.write_run({"job_ad_skills": merged}, run_path)
-    release.point_to(spark, base, run_id)
-    return release.read_run(spark, run_path, ["job_ad_skills"])["job_ad_skills"]
+    merged = links.drop("skill_id").join(skills, "skill_name").select("job_id", "skill_id", "skill_name", "skill_type")
+    return release.publish_if_changed(spark, base, {"skills": skills, "job_ad_skills": merged})["job_ad_skills"]

@@ -30,6 +30,8 @@ def build_session(master: str | None = None, app_name: str = "hirelens", **conf:
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
+        # Let Spark delete reliable checkpoint files once nothing refers to them.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     defaults.update(conf)
     for key, value in defaults.items():

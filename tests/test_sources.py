@@ -228,3 +228,34 @@ def test_landed_ads_match_python_parsing(spark, data_dir):
                 best[job_id] = (key, hit.get("headline") or None)
     got = {r.job_id: r.title for r in jobs.landed_ads(spark, folder).collect()}
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_upserts_rerun_as_no_ops(spark, data_dir, scratch):
+    from hirelens.plans import pipelines
+
+    folder = f"{data_dir}/sf0.01"
+    pages = read_table(spark, folder, "search_pages")
+    ads = read_table(spark, folder, "job_ads")
+    links = read_table(spark, folder, "job_ad_skills")
+    first = pipelines.upsert_job_ads(spark, pages, ads, f"{scratch}/ads")
+    run = release.current_run(spark, f"{scratch}/ads")
+    again = pipelines.upsert_job_ads(spark, pages, ads, f"{scratch}/ads")
+    assert release.current_run(spark, f"{scratch}/ads") == run
+    assert first.exceptAll(again).count() == 0 and again.exceptAll(first).count() == 0
+    merged_once = pipelines.upsert_job_ads(spark, pages, first, f"{scratch}/ads2")
+    assert merged_once.exceptAll(first).count() == 0 and first.exceptAll(merged_once).count() == 0
+    pipelines.upsert_skill_links(spark, pages, links, f"{scratch}/links")
+    run = release.current_run(spark, f"{scratch}/links")
+    pipelines.upsert_skill_links(spark, pages, links, f"{scratch}/links")
+    assert release.current_run(spark, f"{scratch}/links") == run
+
+
+def test_normalize_rerun_is_a_no_op(spark, data_dir, scratch):
+    from hirelens.plans import pipelines
+
+    pages = read_table(spark, f"{data_dir}/sf0.001", "search_pages")
+    pipelines.normalize_search_pages(spark, pages, scratch)
+    run = release.current_run(spark, scratch)
+    pipelines.normalize_search_pages(spark, pages, scratch)
+    assert release.current_run(spark, scratch) == run
+    assert os.listdir(f"{scratch}/runs") == [run]
