@@ -76,5 +76,4 @@ def upsert_skill_links(spark: SparkSession, pages: DataFrame, published_links: D
     new_links = normalize.dedup_skill_links(pages)
     refreshed = normalize.dedup_ads(pages).select("job_id")
     links, skills = merge.upsert_skill_links(new_links, refreshed, published_links)
-    merged = links.drop("skill_id").join(skills, "skill_name").select("job_id", "skill_id", "skill_name", "skill_type")
-    return release.publish_if_changed(spark, base, {"skills": skills, "job_ad_skills": merged})["job_ad_skills"]
+    return release.publish_if_changed(spark, base, {"skills": skills, "job_ad_skills": links})["job_ad_skills"]
