@@ -102,14 +102,18 @@ def skill_clusters(links: DataFrame, min_ads: int = 20) -> DataFrame:
 
 
 def skill_centrality(
-    links: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, check_every: int = 10, max_rounds: int = 1000
+    links: DataFrame, damping: float = 0.85, relative_error: float = 1e-7, check_every: int = 10, max_rounds: int = 1000
 ) -> DataFrame:
     """PageRank of the weighted co-occurrence graph.
 
     score(v) = (1 - d)/N + d * sum over neighbours u of score(u) * w(u, v) / W(u),
     iterated as a join of the edge list with the score vector and a sum per
-    node, until the largest change in a round falls below ``tolerance``.
-    Every node has a neighbour, so the scores keep summing to 1.
+    node.  Every node has a neighbour, so the scores keep summing to 1.
+
+    The map is a contraction with factor d in L1, so after a block of k rounds
+    the remaining L1 error is at most d^k / (1 - d^k) times the block's L1
+    change.  Iteration stops once that bound is below ``relative_error`` times
+    the smallest possible score, (1 - d)/N, which bounds every node's relative error.
     """
     edges = _undirected(cooccurrence_counts(links))
     out_weight = edges.groupBy("src").agg(F.sum("ads").alias("w_out"))
@@ -119,6 +123,8 @@ def skill_centrality(
     if n == 0:
         return nodes.select(F.col("node").alias("skill_name"), F.lit(0.0).alias("score"))
     teleport = (1.0 - damping) / n
+    contraction = damping**check_every
+    tolerance = relative_error * teleport * (1.0 - contraction) / contraction
     scores = reliable_checkpoint(nodes.select("node", F.lit(1.0 / n).alias("score")))
     rounds = 0
     while rounds < max_rounds:
@@ -130,11 +136,11 @@ def skill_centrality(
             scores = flow.select("node", (F.lit(teleport) + F.lit(damping) * F.col("inflow")).alias("score"))
         scores = reliable_checkpoint(scores)
         rounds += check_every
-        delta = (
+        change = (
             scores.join(previous.withColumnRenamed("score", "before"), "node")
-            .agg(F.max(F.abs(F.col("score") - F.col("before"))).alias("d"))
+            .agg(F.sum(F.abs(F.col("score") - F.col("before"))).alias("d"))
             .first()["d"]
         )
-        if delta is not None and delta < tolerance:
+        if change is not None and change <= tolerance:
             break
     return scores.select(F.col("node").alias("skill_name"), "score")

@@ -111,3 +111,12 @@ def test_reports_can_group_under_a_collation(spark):
     assert exact == {"SQL": 1, "sql": 1, "SQL ": 1, "dbt": 1}
     blind = sorted(r.job_count for r in reports.top_skills(links, collation="UTF8_LCASE_RTRIM").collect())
     assert blind == [1, 3]
+
+
+def test_shingles_are_full_windows(spark):
+    from hirelens.functions.text import shingles, words
+
+    df = spark.createDataFrame([("A b, c! d e f",), ("one two",), (None,)], "t string")
+    got = [r[0] for r in df.select(shingles(words(F.col("t")), 3)).collect()]
+    assert got[0] == ["a b c", "b c d", "c d e", "d e f"]
+    assert got[1] == []
