@@ -85,3 +85,39 @@ def predict_missing_occupations(ads: DataFrame, model_path: str, holdout: F.Colu
     one_per_ad = missing.groupBy("job_id").agg(F.min("title").alias("title"))
     predictions = predict(PipelineModel.load(model_path), one_per_ad).select("job_id", "predicted_occupation")
     return OccupationPredictions(predictions, accuracy, model_path)
+
+
+def occupation_mismatches(ads: DataFrame, folds: int = 2) -> DataFrame:
+    """Labelled ads whose occupation disagrees with the one their title predicts.
+
+    Predictions are cross-fitted: ads are split into ``folds`` parts by a hash
+    of ``job_id`` and each part is scored by a model trained on the others, so
+    no ad is judged by a model that saw its own label.  Returns ``(job_id,
+    title, occupation, predicted_occupation, confidence)`` for the rows where
+    prediction and label differ; ``confidence`` is the predicted class's
+    probability, for ranking which labels to review first.
+    """
+    from pyspark.ml.functions import vector_to_array
+
+    labelled = labelled_rows(ads).withColumn("_fold", F.pmod(F.xxhash64("job_id"), F.lit(folds)))
+    parts = []
+    for fold in range(folds):
+        model = build_pipeline().fit(labelled.where(F.col("_fold") != fold))
+        labels = model.stages[0].labels
+        held_out = labelled.where((F.col("_fold") == fold) & F.col("occupation").isin(labels))
+        scored = IndexToString(inputCol="prediction", outputCol="predicted_occupation", labels=labels).transform(
+            model.transform(held_out)
+        )
+        parts.append(
+            scored.select(
+                "job_id",
+                "title",
+                "occupation",
+                "predicted_occupation",
+                F.array_max(vector_to_array("probability")).alias("confidence"),
+            )
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.where(F.col("predicted_occupation") != F.col("occupation"))

@@ -543,3 +543,10 @@ def repost_chains(spark: SparkSession, folder: str) -> DataFrame:
 def salary_type_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
     """Salary-type mix of each occupation."""
     return market.salary_type_by_occupation(_ads(spark, folder))
+
+
+def occupation_mismatch(spark: SparkSession, folder: str) -> DataFrame:
+    """Ads whose published occupation disagrees with the occupation their title predicts."""
+    from hirelens.operators import classifier
+
+    return classifier.occupation_mismatches(_ads(spark, folder))

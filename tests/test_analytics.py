@@ -235,3 +235,22 @@ def test_repost_chains_brute_force(spark, folder):
         lengths[r.chain_id] = r.chain_length
     assert {k: v for k, v in expected.items()} == dict(got)
     assert all(lengths[k] == len(v) for k, v in got.items())
+
+
+def test_occupation_mismatch_flags_injected_wrong_labels(spark, folder):
+    ads = read_table(spark, folder, "job_ads")
+    # Deliberately wrong labels, made up for the test: developer titles marked as nurses.
+    victims = [
+        r.job_id
+        for r in ads.where("title = 'Systemutvecklare' AND occupation = 'Systemutvecklare'").select("job_id").distinct().limit(3).collect()
+    ]
+    assert victims
+    corrupted = ads.withColumn(
+        "occupation", F.when(F.col("job_id").isin(victims), F.lit("Sjuksköterska")).otherwise(F.col("occupation"))
+    )
+    flagged = classifier.occupation_mismatches(corrupted).collect()
+    labels = {r.occupation for r in corrupted.select("occupation").distinct().collect()}
+    assert {r.job_id for r in flagged} >= set(victims)
+    assert all(r.predicted_occupation != r.occupation and r.predicted_occupation in labels for r in flagged)
+    labelled = corrupted.where("job_id IS NOT NULL AND title IS NOT NULL AND occupation IS NOT NULL").count()
+    assert len(flagged) < 0.2 * labelled
