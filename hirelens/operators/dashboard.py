@@ -162,9 +162,12 @@ def dash_bundle(
 ) -> DashboardBundle:
     """Evaluate all seven panels under one filter from one consistent view.
 
-    The filtered, column-pruned join is written once as a reliable checkpoint
-    (in ``spark.checkpoint.dir``), so every panel reads the same rows even if
-    the source tables change or an executor is lost meanwhile.
+    With ``snapshot`` the filtered, column-pruned join is written once as a
+    reliable checkpoint (in ``spark.checkpoint.dir``), so every panel reads the
+    same rows even if the source tables are replaced or an executor is lost
+    meanwhile.  When ``ads`` and ``links`` come from one published release
+    (whose files never change) the panels already share one view, and
+    ``snapshot=False`` skips the copy.
     """
     rows = extended_filters(ads, links, job_filter).select(
         "job_id", "skill_id", "skill_name", "skill_type", *LISTING_COLUMNS
