@@ -29,14 +29,22 @@ def _hash_coefficients(k: int) -> tuple[np.ndarray, np.ndarray]:
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def _minhash(hash_sets: pd.Series) -> pd.Series:
-    a, b = _hash_coefficients(BANDS * ROWS)
-
-    def signature(values) -> list[int]:
-        x = np.mod(np.asarray(values, dtype=np.int64), _PRIME)
+    """MinHash signatures of a whole Arrow batch of hash sets at once."""
+    k = BANDS * ROWS
+    a, b = _hash_coefficients(k)
+    lengths = hash_sets.map(len).to_numpy()
+    out = np.full((len(hash_sets), k), _PRIME, dtype=np.int64)
+    filled = lengths > 0
+    if filled.any():
+        flat = np.mod(np.concatenate([np.asarray(v, dtype=np.int64) for v, n in zip(hash_sets, lengths) if n]), _PRIME)
+        starts = np.concatenate([[0], np.cumsum(lengths[filled])[:-1]])
+        # A few hash functions at a time keeps the temporary matrix small;
         # (a * x + b) mod p with a, x < 2**31 stays inside int64.
-        return np.min(np.mod(a[:, None] * x[None, :] + b[:, None], _PRIME), axis=1).tolist()
-
-    return hash_sets.map(signature)
+        for lo in range(0, k, 4):
+            hi = min(lo + 4, k)
+            values = np.mod(a[lo:hi, None] * flat[None, :] + b[lo:hi, None], _PRIME)
+            out[filled, lo:hi] = np.minimum.reduceat(values, starts, axis=1).T
+    return pd.Series(list(out))
 
 
 def near_duplicate_ads(
