@@ -170,7 +170,7 @@ def test_jdbc_load_keeps_types_and_replaces(spark):
 def test_jdbc_query_binds_values(spark):
     url = _derby()
     jdbc.load_tables_jdbc(spark, _clean_tables(spark), url, DERBY)
-    sql = "SELECT a.job_id FROM job_ads a JOIN job_ad_skills l ON a.job_id = l.job_id WHERE l.skill_type = :t"
+    sql = "SELECT a.job_id FROM {job_ads} a JOIN {job_ad_skills} l ON a.job_id = l.job_id WHERE l.skill_type = :t"
     rows = jdbc.query_jdbc(spark, url, sql, {"t": "nice_to_have"}, properties=DERBY).collect()
     assert [r.job_id for r in rows] == [1]
     injected = jdbc.query_jdbc(spark, url, sql, {"t": "x' OR '1'='1"}, properties=DERBY).collect()
