@@ -259,3 +259,20 @@ def test_normalize_rerun_is_a_no_op(spark, data_dir, scratch):
     pipelines.normalize_search_pages(spark, pages, scratch)
     assert release.current_run(spark, scratch) == run
     assert os.listdir(f"{scratch}/runs") == [run]
+
+
+def test_bucketed_tables_join_without_exchange(spark, data_dir, scratch):
+    from hirelens.operators import joins
+
+    tables = JobTables.load(spark, f"{data_dir}/sf0.01").as_dict()
+    database = f"hirelens_test_{uuid.uuid4().hex[:8]}"
+    saved = storage.save_bucketed_tables(spark, tables, database, buckets=8, location=f"{scratch}/db")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = joins.ads_inner_skills(saved["job_ads"], saved["job_ad_skills"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange" not in plan
+        assert joined.count() == joins.ads_inner_skills(tables["job_ads"], tables["job_ad_skills"]).count()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
