@@ -8,13 +8,28 @@ return DataFrames and can be composed freely.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hirelens.functions.filters import JobFilter
-from hirelens.operators import dashboard, graph, history, joins, market, measures, merge, normalize, quality, reports, text_mining
+from hirelens.operators import (
+    classifier,
+    dashboard,
+    graph,
+    history,
+    joins,
+    market,
+    measures,
+    merge,
+    normalize,
+    quality,
+    reports,
+    text_mining,
+)
 from hirelens.plans import pipelines
 from hirelens.schema import AD_CONTENT_COLUMNS, JOB_ADS
 from hirelens.session import fresh_dir
 from hirelens.sources import csv, raw, storage
+from hirelens.streaming import jobs as streams
 from hirelens.tables import JobTables, read_table
 
 
@@ -458,8 +473,6 @@ def land_search_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_normalize_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming ads normalization over every landed response; return the maintained table."""
-    from hirelens.streaming import jobs as streams
-
     base = fresh_dir(spark, "stream-ads")
     pages = streams.read_pages_stream(spark, folder, glob="search_pages*.parquet")
     streams.start_ads_stream(pages, f"{base}/out", f"{base}/checkpoint").wait()
@@ -468,8 +481,6 @@ def stream_normalize_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_skill_mentions_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming mention count over every landed response; return the maintained counts."""
-    from hirelens.streaming import jobs as streams
-
     base = fresh_dir(spark, "stream-mentions")
     pages = streams.read_pages_stream(spark, folder, glob="search_pages*.parquet")
     streams.start_mentions_stream(pages, f"{base}/out", f"{base}/checkpoint").wait()
@@ -509,10 +520,6 @@ def skills_from_descriptions(spark: SparkSession, folder: str) -> DataFrame:
 
 def occupation_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predict occupations of ads that lack one; the hold-out accuracy is logged and saved with the model."""
-    from pyspark.sql import functions as F
-
-    from hirelens.operators import classifier
-
     base = fresh_dir(spark, "occupation-model")
     result = classifier.predict_missing_occupations(_ads(spark, folder), f"{base}/model", holdout=(F.col("job_id") % 5 == 0))
     spark.createDataFrame([(result.holdout_accuracy,)], "holdout_accuracy double").write.json(f"{base}/metrics")
@@ -547,6 +554,4 @@ def salary_type_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
 
 def occupation_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Ads whose published occupation disagrees with the occupation their title predicts."""
-    from hirelens.operators import classifier
-
     return classifier.occupation_mismatches(_ads(spark, folder))
