@@ -12,14 +12,6 @@ from hirelens.operators import merge, normalize, quality
 from hirelens.schema import AD_COLUMNS
 from hirelens.sources import release
 
-def _counts(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.groupBy().count().select(F.lit(name).alias("table_name"), F.col("count").alias("row_count")) for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def normalize_search_pages(spark: SparkSession, pages: DataFrame, base: str) -> DataFrame:
     """Normalize all raw responses and publish ads, skills, links and rejects as one release.
 
@@ -33,9 +25,6 @@ def normalize_search_pages(spark: SparkSession, pages: DataFrame, base: str) ->
     ``(table_name, row_count)`` of the published tables.
     """
     normalized = normalize.normalize_all(pages)
-    # Any valid hit at all?  Answered from the checkpointed hit rows.
-    if normalized.job_ads.select("job_id").limit(1).count() == 0:
-        return spark.createDataFrame([], "table_name string, row_count bigint")
     links = normalized.skill_links
     # Numbered from a checkpointed copy of the names, so every use sees the same ids.
     skills = normalize.skill_dimension_from_links(links)
@@ -54,7 +43,8 @@ def normalize_search_pages(spark: SparkSession, pages: DataFrame, base: str) ->
                 "release not published; " + ", ".join(f"{r.table_name}.{r.check_name}={r.violations}" for r in failed)
             )
 
-    return _counts(spark, release.publish_if_changed(spark, base, tables, check=keys_and_references_hold))
+    published = release.publish_if_changed(spark, base, tables, check=keys_and_references_hold, require_rows="job_ads")
+    return spark.createDataFrame(list(published.row_counts.items()), "table_name string, row_count bigint")
 
 
 def upsert_job_ads(spark: SparkSession, pages: DataFrame, published: DataFrame, base: str) -> DataFrame:
@@ -64,7 +54,7 @@ def upsert_job_ads(spark: SparkSession, pages: DataFrame, published: DataFrame,
     writes nothing.  Returns the merged table as published.
     """
     merged = merge.upsert_job_ads(normalize.dedup_ads(pages), published).select(*AD_COLUMNS)
-    return release.publish_if_changed(spark, base, {"job_ads": merged})["job_ads"]
+    return release.publish_if_changed(spark, base, {"job_ads": merged}).tables["job_ads"]
 
 
 def upsert_skill_links(spark: SparkSession, pages: DataFrame, published_links: DataFrame, base: str) -> DataFrame:
@@ -76,4 +66,4 @@ def upsert_skill_links(spark: SparkSession, pages: DataFrame, published_links: D
     new_links = normalize.dedup_skill_links(pages)
     refreshed = normalize.dedup_ads(pages).select("job_id")
     links, skills = merge.upsert_skill_links(new_links, refreshed, published_links)
-    return release.publish_if_changed(spark, base, {"skills": skills, "job_ad_skills": links})["job_ad_skills"]
+    return release.publish_if_changed(spark, base, {"skills": skills, "job_ad_skills": links}).tables["job_ad_skills"]

@@ -89,3 +89,25 @@ def test_one_injected_fault_per_check(spark):
     assert got[("job_ad_skills", "foreign_key:skill_id")] == 1
     assert got[("job_ads", "length:city")] == 1
     assert sum(got.values()) == 6
+
+
+def test_ads_without_skills_publish_empty_typed_tables(spark, scratch):
+    from hirelens.plans import pipelines
+    from hirelens.sources import release
+
+    pages = _pages(spark, [{"id": "1", "headline": "x"}, {"id": "2", "must_have": {"skills": []}}])
+    counts = {r.table_name: r.row_count for r in pipelines.normalize_search_pages(spark, pages, scratch).collect()}
+    assert counts == {"job_ads": 2, "skills": 0, "job_ad_skills": 0, "rejects": 0}
+    tables = release.read_release(spark, scratch, ["skills", "job_ad_skills"])
+    assert tables["skills"].columns == ["skill_id", "skill_name"]
+    assert tables["job_ad_skills"].columns == ["job_id", "skill_id", "skill_name", "skill_type"]
+
+
+def test_no_valid_hit_publishes_nothing(spark, scratch):
+    from hirelens.plans import pipelines
+    from hirelens.sources import release
+
+    pages = _pages(spark, [{"id": "abc"}, None])
+    assert pipelines.normalize_search_pages(spark, pages, scratch).count() == 0
+    assert release.current_run(spark, scratch) is None
+    assert not os.path.exists(f"{scratch}/runs") or os.listdir(f"{scratch}/runs") == []
