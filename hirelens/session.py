@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sides with at most this many rows may be broadcast once their size is counted.
+# Sides with at most this many rows may be broadcast once their rows are counted.
 BROADCAST_ROW_LIMIT = 200_000
 
 
@@ -78,16 +78,6 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_dir(spark).rstrip('/')}/hirelens/{purpose}/{uuid.uuid4().hex}"
 
 
-def checked_broadcast(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``limit`` rows.
-
-    The row count is taken first, so the broadcast size is proven rather than
-    estimated; beyond the limit the plain frame is returned and the planner
-    falls back to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its Hadoop file system."""
     jvm = spark.sparkContext._jvm
