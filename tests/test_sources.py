@@ -276,3 +276,12 @@ def test_bucketed_tables_join_without_exchange(spark, data_dir, scratch):
         assert joined.count() == joins.ads_inner_skills(tables["job_ads"], tables["job_ad_skills"]).count()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_landed_copy_normalizes_to_the_same_tables(spark, data_dir, scratch):
+    pages = read_table(spark, f"{data_dir}/sf0.01", "search_pages")
+    raw.land_responses(pages, scratch)
+    back = raw.read_landed_pages(spark, scratch)
+    for op in (normalize.dedup_ads, normalize.skill_bridge, normalize.quarantine_rejects):
+        a, b = op(pages), op(back)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
