@@ -30,7 +30,7 @@ from hirelens.schema import AD_CONTENT_COLUMNS, JOB_ADS
 from hirelens.session import fresh_dir
 from hirelens.sources import csv, raw, storage
 from hirelens.streaming import jobs as streams
-from hirelens.tables import JobTables, read_table
+from hirelens.tables import JobTables, read_search_pages, read_table
 
 
 def _ads(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,7 +42,7 @@ def _links(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "search_pages")
+    return read_search_pages(spark, folder)
 
 
 # Reports -----------------------------------------------------------------------------------------

@@ -5,11 +5,24 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
+from hirelens.schema import SEARCH_PAGES
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+def read_table(spark: SparkSession, folder: str, name: str, schema: StructType | None = None) -> DataFrame:
+    """Read table ``name`` stored as ``<folder>/<name>.parquet``, optionally with a declared schema."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+
+
+def read_search_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw responses with the declared nested schema.
+
+    Fields the service dropped come back as null and extra fields are not
+    read, so the raw operators see one shape whatever the files carry.
+    """
+    return read_table(spark, folder, "search_pages", SEARCH_PAGES)
 
 
 @dataclass(frozen=True)
