@@ -24,3 +24,13 @@ def parse_ad_timestamp(text: Column) -> Column:
     clock = F.regexp_extract(text, _AD_DATE, 2)
     stamp = F.concat(day, F.lit(" "), F.when(clock == "", F.lit("00:00:00")).otherwise(clock))
     return F.when(text.rlike(_AD_DATE), stamp.try_cast("timestamp_ntz"))
+
+
+def parse_run_stamp(stamp: Column) -> Column:
+    """``yyyyMMdd_HHmmss`` run stamp as a zone-less timestamp; null when it is not one."""
+    ok = stamp.rlike(r"^[0-9]{8}_[0-9]{6}$")
+    text = F.concat(
+        F.substring(stamp, 1, 4), F.lit("-"), F.substring(stamp, 5, 2), F.lit("-"), F.substring(stamp, 7, 2), F.lit(" "),
+        F.substring(stamp, 10, 2), F.lit(":"), F.substring(stamp, 12, 2), F.lit(":"), F.substring(stamp, 14, 2),
+    )
+    return F.when(ok, text.try_cast("timestamp_ntz"))

@@ -15,10 +15,10 @@ def _days_open(ads: DataFrame) -> DataFrame:
     dated = ads.where(
         F.col("occupation").isNotNull() & F.col("publication_date").isNotNull() & F.col("application_deadline").isNotNull()
     )
-    seconds = F.unix_micros(F.col("application_deadline").cast("timestamp")) - F.unix_micros(
-        F.col("publication_date").cast("timestamp")
-    )
-    return dated.select("occupation", "job_id", (seconds / 1e6 / SECONDS_PER_DAY).alias("days"))
+    # Difference of wall-clock values, independent of the session time zone
+    # (casting to instants would shift it by an hour across a DST change).
+    micros = F.timestamp_diff("MICROSECOND", F.col("publication_date"), F.col("application_deadline"))
+    return dated.select("occupation", "job_id", (micros / 1e6 / SECONDS_PER_DAY).alias("days"))
 
 
 def days_to_deadline_stats(ads: DataFrame) -> DataFrame:

@@ -120,3 +120,30 @@ def test_shingles_are_full_windows(spark):
     got = [r[0] for r in df.select(shingles(words(F.col("t")), 3)).collect()]
     assert got[0] == ["a b c", "b c d", "c d e", "d e f"]
     assert got[1] == []
+
+
+def test_days_open_ignore_the_session_time_zone(spark):
+    from hirelens.operators import market
+    from hirelens.schema import JOB_ADS
+
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Stockholm")
+    try:
+        small = spark.sql(
+            "SELECT 1L AS job_id, 'x' AS occupation, timestamp_ntz'2025-03-29 12:00:00' AS publication_date, "
+            "timestamp_ntz'2025-03-31 12:00:00' AS application_deadline"
+        )
+        ads = small.select(
+            *[F.col(f.name) if f.name in small.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in JOB_ADS.fields]
+        )
+        assert market.days_to_deadline_stats(ads).first()["avg_days"] == 2.0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_parse_run_stamp(spark):
+    from hirelens.functions.dates import parse_run_stamp
+
+    df = spark.createDataFrame([("20250104_080000",), ("20251301_000000",), ("x",)], "s string")
+    got = [r[0] for r in df.select(parse_run_stamp(F.col("s"))).collect()]
+    assert got == [dt.datetime(2025, 1, 4, 8, 0, 0), None, None]
