@@ -95,7 +95,7 @@ def skill_groups_per_city(ads: DataFrame, links: DataFrame) -> DataFrame:
 
 def skill_demand_trend(ads: DataFrame, links: DataFrame) -> DataFrame:
     """Weekly distinct ads per core skill group and their share of the week's ads."""
-    week = F.date_trunc("week", F.col("publication_date")).cast("date")
+    week = F.trunc(F.to_date("publication_date"), "week")  # the Monday of the ISO week
     dated = ads.where(F.col("job_id").isNotNull() & F.col("publication_date").isNotNull())
     week_ads = dated.groupBy(week.alias("week")).agg(F.count_distinct("job_id").alias("week_ads"))
     rows = ads_inner_skills(dated, links).select(
