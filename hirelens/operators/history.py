@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from hirelens.functions.dates import parse_ad_timestamp
 from hirelens.operators.normalize import ad_copies, explode_hits, quarantine_rejects
 from hirelens.schema import AD_CONTENT_COLUMNS
+from hirelens.session import reliable_checkpoint
 
 
 def ad_fetch_history(pages: DataFrame) -> DataFrame:
@@ -25,38 +26,83 @@ def ad_fetch_history(pages: DataFrame) -> DataFrame:
 VERSION_COLUMNS = ["title", "employer_name", "city", "occupation", "publication_date", "application_deadline"]
 
 
-def ad_version_history(pages: DataFrame) -> DataFrame:
+def ad_version_history(pages: DataFrame, partitions: int | None = None) -> DataFrame:
     """One row per content version of each ad, with the period it was seen in force.
 
-    Copies are ordered by fetch time, then lineage.  The ordering window runs
-    over narrow rows (keys and a SHA-256 digest of the content), so the
-    copies of even a very often fetched ad stay small; the versions' columns
-    are joined back afterwards by the copy's ``(page_id, pos)``.
+    Copies are ordered by fetch time, then lineage; a copy starts a version
+    when its content differs from the previous copy's.  The ordering never
+    puts all copies of one ad in one task, even for an ad fetched extremely
+    often: narrow rows (keys and a SHA-256 digest of the content) are range
+    partitioned on (job_id, fetch order) and checkpointed, so an ad's copies
+    may span several partitions.  Each (partition, ad) slice is ordered on its
+    own; the previous copy across a slice boundary, the version numbering and
+    the next version's start are stitched together through per-partition
+    tables holding at most one row per partition and ad.  ``partitions``
+    sets the number of range partitions (default: the shuffle setting).
     """
     copies = ad_copies(pages)
+    order = ["job_id", "fetched_at", "source", "pos", "page_id"]
     # Timestamps enter as full-precision text; null fields drop out of the JSON,
     # and field names keep ``{"title": x}`` apart from ``{"city": x}``.
     content = F.struct(*[F.col(c).cast("string").alias(c) for c in AD_CONTENT_COLUMNS])
-    digest = F.sha2(F.to_json(content), 256)
-    narrow = copies.select("job_id", "fetched_at", "source", "pos", "page_id", digest.alias("digest"))
-    order = Window.partitionBy("job_id").orderBy("fetched_at", "source", "pos", "page_id")
-    starts = narrow.withColumn("_prev", F.lag("digest").over(order)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("digest"))
-    )
-    by_start = Window.partitionBy("job_id").orderBy("fetched_at", "source", "pos", "page_id")
-    versions = starts.select(
+    narrow = copies.select(*order, F.sha2(F.to_json(content), 256).alias("digest"))
+    ranged = (narrow.repartitionByRange(partitions, *order) if partitions else narrow.repartitionByRange(*order)).sortWithinPartitions(*order)
+    rows = reliable_checkpoint(
+        ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_seq"))
+    )
+
+    # Previous copy: inside the slice by a window over the slice, across a
+    # boundary from the last copy of the nearest earlier non-empty partition.
+    slice_order = Window.partitionBy("_pid", "job_id").orderBy("_seq")
+    rows = rows.withColumn("_prev", F.lag("digest").over(slice_order)).withColumn(
+        "_first_in_slice", F.row_number().over(slice_order) == 1
+    )
+    last = rows.groupBy("_pid").agg(F.max_by(F.struct("job_id", "digest"), F.col("_seq")).alias("_last"))
+    # At most one row per partition: a proven-small broadcast.
+    before = F.broadcast(
+        last.select(
+            "_pid",
+            F.lag("_last").over(Window.orderBy("_pid")).alias("_before"),
+        )
+    )
+    rows = rows.join(before, "_pid", "left").withColumn(
+        "_prev",
+        F.when(
+            F.col("_first_in_slice"),
+            F.when(F.col("_before.job_id") == F.col("job_id"), F.col("_before.digest")),
+        ).otherwise(F.col("_prev")),
+    )
+    starts = rows.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("digest"))).select(
+        "_pid", "_seq", "job_id", "page_id", "pos", "fetched_at"
+    )
+
+    # Version numbers: rank inside the slice plus the starts of earlier slices.
+    in_slice = Window.partitionBy("_pid", "job_id").orderBy("_seq")
+    starts = starts.withColumn("_local", F.row_number().over(in_slice)).withColumn(
+        "_next_local", F.lead("fetched_at").over(in_slice)
+    )
+    per_slice = starts.groupBy("_pid", "job_id").agg(
+        F.count(F.lit(1)).alias("_n"), F.min_by("fetched_at", "_seq").alias("_first_start")
+    )
+    by_partition = Window.partitionBy("job_id").orderBy("_pid")
+    per_slice = per_slice.select(
+        "_pid",
+        "job_id",
+        F.coalesce(F.sum("_n").over(by_partition.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.first("_first_start", ignorenulls=True).over(by_partition.rowsBetween(1, Window.unboundedFollowing)).alias("_next_slice"),
+        F.sum("_n").over(Window.partitionBy("job_id")).alias("_total"),
+    )
+    versions = starts.join(per_slice, ["_pid", "job_id"]).select(
         "job_id",
         "page_id",
         "pos",
-        F.row_number().over(by_start).cast("int").alias("version"),
+        (F.col("_offset") + F.col("_local")).cast("int").alias("version"),
         F.col("fetched_at").alias("valid_from"),
-        F.lead("fetched_at").over(by_start).alias("valid_to"),
-    ).withColumn("is_current", F.col("valid_to").isNull())
-    # is_current marks the last version even when the next version starts at the same instant.
-    last = Window.partitionBy("job_id")
-    versions = versions.withColumn("is_current", F.col("version") == F.max("version").over(last))
-    content = copies.select("page_id", "pos", *VERSION_COLUMNS)
-    return versions.join(content, ["page_id", "pos"]).select(
+        F.coalesce(F.col("_next_local"), F.col("_next_slice")).alias("valid_to"),
+        (F.col("_offset") + F.col("_local") == F.col("_total")).alias("is_current"),
+    )
+    details = copies.select("page_id", "pos", *VERSION_COLUMNS)
+    return versions.join(details, ["page_id", "pos"]).select(
         "job_id", "version", "valid_from", "valid_to", "is_current", *VERSION_COLUMNS
     )
 

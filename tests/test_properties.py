@@ -114,3 +114,37 @@ def test_landed_payload_defects_counts(spark):
     df = spark.createDataFrame([(i, d) for i, d in enumerate(docs)], "response_id bigint, payload string")
     got = {r.check_name: r.violations for r in landed_payload_defects(df).collect()}
     assert got == {"malformed": 2, "empty_payload": 1, "hits_missing_or_null": 1, "hits_empty": 1}
+
+
+def test_version_history_of_a_hot_ad_spanning_partitions(spark):
+    import datetime as dt
+    import random
+
+    from hirelens.schema import SEARCH_PAGES
+
+    # Made-up fetches for the test: ad 7 fetched 400 times, its title changing,
+    # repeating and returning to earlier values; ad 8 fetched a few times.
+    rng = random.Random(5)
+    start = dt.datetime(2025, 9, 1)
+    rows, expected_titles = [], []
+    for i in range(400):
+        title = rng.choice(["A", "A", "A", "B", "C"])
+        expected_titles.append(title)
+        hit = {"id": "7", "headline": title}
+        rows.append((i, f"job_ads_t_{i:04d}.json", "t", start + dt.timedelta(minutes=i), None, [hit]))
+    for i in range(5):
+        rows.append((1000 + i, f"job_ads_u_{i:04d}.json", "u", start + dt.timedelta(hours=i), None, [{"id": "8", "headline": "X"}]))
+    pages = spark.createDataFrame(rows, SEARCH_PAGES)
+    got = sorted(
+        (r.job_id, r.version, r.valid_from, r.valid_to, r.is_current, r.title)
+        for r in history.ad_version_history(pages, partitions=8).collect()
+    )
+    versions = []
+    for i, title in enumerate(expected_titles):
+        if i == 0 or title != expected_titles[i - 1]:
+            versions.append((start + dt.timedelta(minutes=i), title))
+    expected = [
+        (7, n + 1, frm, versions[n + 1][0] if n + 1 < len(versions) else None, n + 1 == len(versions), title)
+        for n, (frm, title) in enumerate(versions)
+    ] + [(8, 1, start, None, True, "X")]
+    assert got == sorted(expected)
