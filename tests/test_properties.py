@@ -148,3 +148,21 @@ def test_version_history_of_a_hot_ad_spanning_partitions(spark):
         for n, (frm, title) in enumerate(versions)
     ] + [(8, 1, start, None, True, "X")]
     assert got == sorted(expected)
+
+
+def test_wide_matrix_and_previews(spark, data_dir):
+    from hirelens.operators import measures, quality
+    from hirelens.tables import JobTables
+
+    folder = f"{data_dir}/sf0.01"
+    ads = read_table(spark, folder, "job_ads")
+    links = read_table(spark, folder, "job_ad_skills")
+    long = {(r.occupation, r.skill_name): r.job_count for r in measures.skills_by_occupation(ads, links).collect()}
+    wide = measures.skills_by_occupation_wide(ads, links)
+    from_wide = {
+        (occ, r.skill_name): r[occ] for r in wide.collect() for occ in wide.columns[1:] if r[occ] is not None
+    }
+    assert from_wide == long
+    previews = quality.preview_tables(JobTables.load(spark, folder).as_dict())
+    ids = [r.job_id for r in previews["job_ads"].collect()]
+    assert len(ids) == 5 and ids == sorted(ids, key=lambda v: (v is not None, v))
