@@ -1,4 +1,4 @@
-"""Command line: ``python -m hirelens list`` or ``python -m hirelens run JOB FOLDER``.
+"""Command line: ``python -m hirelens list``, ``run JOB FOLDER`` or ``stream KIND ...``.
 
 ``FOLDER`` holds the tables as ``<name>.parquet``.  ``run`` prints the first
 rows, or writes the whole result with ``--out`` (Parquet, CSV or JSON).
@@ -13,6 +13,7 @@ import inspect
 
 from hirelens.plans import jobs
 from hirelens.session import build_session
+from hirelens.streaming import jobs as streams
 
 
 def job_names() -> list[str]:
@@ -35,6 +36,15 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", default=None, help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    stream = sub.add_parser("stream", help="keep a table current while responses land")
+    stream.add_argument("kind", choices=["ads", "mentions"])
+    stream.add_argument("landing", help="folder where search_pages Parquet files land")
+    stream.add_argument("output", help="folder of the maintained tables")
+    stream.add_argument("checkpoint", help="stream checkpoint folder on shared storage")
+    stream.add_argument("--master", default=None)
+    stream.add_argument("--interval", default="1 minute", help="trigger interval")
+    stream.add_argument("--once", action="store_true", help="process what has landed, then stop")
+    stream.add_argument("--max-files-per-trigger", type=int, default=None)
     args = parser.parse_args(argv)
 
     if args.command == "list":
@@ -43,6 +53,13 @@ def main(argv: list[str] | None = None) -> None:
             print(f"{name:32s} {doc[0] if doc else ''}")
         return
 
+    if args.command == "stream":
+        spark = build_session(args.master)
+        pages = streams.read_pages_stream(spark, args.landing, max_files_per_trigger=args.max_files_per_trigger)
+        start = streams.start_ads_stream if args.kind == "ads" else streams.start_mentions_stream
+        start(pages, args.output, args.checkpoint, available_now=args.once, interval=args.interval).wait()
+        return
+
     spark = build_session(args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
