@@ -13,6 +13,7 @@ from hirelens.schema import HIT, JOB_ADS
 from hirelens.sources import csv, ingest, jdbc, raw, release, storage
 from hirelens.tables import JobTables, read_table
 
+# Made-up text values for the test, chosen to break naive CSV handling.
 AWKWARD = [
     "comma, inside",
     'a "quoted" word',
