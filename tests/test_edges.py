@@ -18,6 +18,7 @@ def _write(folder, name, text):
 
 
 def test_truncated_raw_file_fails_the_read(spark, scratch):
+    # A deliberately truncated response file, made up for the test.
     _write(scratch, "job_ads_sql_20250101_000000.json", '{"hits": [{"id": "1", "headline": "x"}')
     with pytest.raises(Exception):
         read_raw_files(spark, scratch).collect()
@@ -74,6 +75,7 @@ def test_ties_at_the_cut_go_to_the_smaller_name(spark):
 
 
 def test_one_injected_fault_per_check(spark):
+    # Made-up tables for the test, each check's fault injected once.
     ads = _ads(spark, [(1, "c", "e"), (1, "c", "e"), (2, "x" * 201, "e"), (None, "c", "e")])
     skills = spark.createDataFrame([(1, "Python"), (2, "SQL")], "skill_id bigint, skill_name string")
     links = spark.createDataFrame(
