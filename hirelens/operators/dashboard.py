@@ -313,7 +313,9 @@ def dashboard_per_saved_filter(saved_filters: DataFrame, ads: DataFrame, links:
     by_combo = mapping.join(per_combo.where(F.col("combo_id").isNotNull()).drop("mask"), "combo_id", "left")
     global_row = per_combo.where(F.col("mask") == 0).drop("combo_id")
     counts = ["total_job_ads", "total_unique_skills", "total_employers", "total_cities"]
-    out = by_combo.alias("c").join(global_row.alias("g"), F.col("c.mask") == F.col("g.mask"), "left")
+    # One row of global counts: a proven-small broadcast, so the filters that set
+    # nothing never meet in one task.
+    out = by_combo.alias("c").join(F.broadcast(global_row).alias("g"), F.col("c.mask") == F.col("g.mask"), "left")
     return out.select(
         F.col("c.filter_id").alias("filter_id"),
         *[F.coalesce(F.col(f"c.{n}"), F.col(f"g.{n}"), F.lit(0)).cast("bigint").alias(n) for n in counts],
@@ -337,8 +339,9 @@ def top_skills_per_saved_filter(
     rank = Window.partitionBy("combo_id", "mask").orderBy(F.col("job_count").desc(), "skill_name")
     ranked = counts.withColumn("skill_rank", F.row_number().over(rank)).where(F.col("skill_rank") <= n)
     specific = mapping.join(ranked.where(F.col("combo_id").isNotNull()).drop("mask"), "combo_id", "inner")
+    # At most n ranked rows for the empty selection: a proven-small broadcast.
     general = mapping.where(F.col("mask") == 0).join(
-        ranked.where(F.col("mask") == 0).drop("combo_id"), "mask", "inner"
+        F.broadcast(ranked.where(F.col("mask") == 0).drop("combo_id")), "mask", "inner"
     )
     cols = ["filter_id", F.col("skill_rank").cast("int").alias("skill_rank"), "skill_name", F.col("job_count").cast("bigint").alias("job_count")]
     return specific.select(*cols).unionByName(general.select(*cols)).orderBy("filter_id", "skill_rank")
