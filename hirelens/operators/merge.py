@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,16 +9,32 @@ from hirelens.operators.normalize import number_in_order
 from hirelens.schema import AD_COLUMNS, AD_CONTENT_COLUMNS
 
 
+def _content_digest():
+    # Timestamps as full-precision text; null fields drop out of the JSON and
+    # field names keep values of different columns apart, so equal digests
+    # mean equal contents (null equal to null).
+    content = F.struct(*[F.col(c).cast("string").alias(c) for c in AD_CONTENT_COLUMNS])
+    return F.sha2(F.to_json(content), 256)
+
+
 def reconcile_published_ads(new_ads: DataFrame, published: DataFrame) -> DataFrame:
-    """Status of each new ad against the published rows: new, unchanged or changed."""
-    pub = published.where(F.col("job_id").isNotNull()).select(
-        "job_id", F.lit(1).alias("_pub"), *[F.col(c).alias(f"p_{c}") for c in AD_CONTENT_COLUMNS]
+    """Status of each new ad against the published rows: new, unchanged or changed.
+
+    The published side is first reduced to one row per (job_id, content) with
+    its row count, so an id with many repeated published rows still joins as
+    a handful of rows.
+    """
+    pub = (
+        published.where(F.col("job_id").isNotNull())
+        .select("job_id", _content_digest().alias("p_digest"))
+        .groupBy("job_id", "p_digest")
+        .agg(F.count(F.lit(1)).alias("p_rows"))
     )
-    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"p_{c}")) for c in AD_CONTENT_COLUMNS])
-    paired = new_ads.join(pub, "job_id", "left").select("job_id", "_pub", same.alias("_same"))
+    fresh = new_ads.select("job_id", _content_digest().alias("digest"))
+    paired = fresh.join(pub, "job_id", "left")
     per_ad = paired.groupBy("job_id").agg(
-        F.count("_pub").alias("published_rows"),
-        F.max(F.when(F.col("_pub").isNotNull(), F.col("_same"))).alias("_any_same"),
+        F.coalesce(F.sum("p_rows"), F.lit(0)).alias("published_rows"),
+        F.max(F.col("p_digest") == F.col("digest")).alias("_any_same"),
     )
     status = (
         F.when(F.col("published_rows") == 0, F.lit("new"))
