@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirelens.functions.dates import parse_ad_timestamp
-from hirelens.operators.normalize import ad_copies, explode_hits, quarantine_rejects
+from hirelens.operators.normalize import ad_copies, dedup_ads, explode_hits, quarantine_rejects
 from hirelens.schema import AD_CONTENT_COLUMNS
 from hirelens.session import reliable_checkpoint
 
@@ -194,3 +194,26 @@ def validate_raw_pages(pages: DataFrame) -> DataFrame:
         stack(hit_level, ["bad_publication_date", "bad_deadline", "deadline_before_publication", "empty_label"]),
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def ad_time_open(pages: DataFrame) -> DataFrame:
+    """Per occupation: how long ads keep being fetched, a proxy for how long positions stay open.
+
+    Each valid ad's occupation is that of its first copy (as ``dedup_ads``);
+    its days seen are (last fetch - first fetch) in days.  One row per
+    occupation with ``ads``, mean and maximum days seen.
+    """
+    copies = ad_copies(pages)
+    span = copies.groupBy("job_id").agg(
+        (F.timestamp_diff("MICROSECOND", F.min("fetched_at"), F.max("fetched_at")) / 1e6 / 86400.0).alias("days_seen")
+    )
+    occupation = dedup_ads(pages).select("job_id", "occupation").where(F.col("occupation").isNotNull())
+    return (
+        occupation.join(span, "job_id")
+        .groupBy("occupation")
+        .agg(
+            F.count(F.lit(1)).alias("ads"),
+            F.avg("days_seen").alias("avg_days_seen"),
+            F.max("days_seen").alias("max_days_seen"),
+        )
+    )

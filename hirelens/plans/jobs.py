@@ -555,3 +555,8 @@ def salary_type_by_occupation(spark: SparkSession, folder: str) -> DataFrame:
 def occupation_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     """Ads whose published occupation disagrees with the occupation their title predicts."""
     return classifier.occupation_mismatches(_ads(spark, folder))
+
+
+def ad_time_open(spark: SparkSession, folder: str) -> DataFrame:
+    """Per occupation, days between an ad's first and last fetch."""
+    return history.ad_time_open(_pages(spark, folder))
