@@ -1,11 +1,10 @@
-"""Session helpers: building a session, shared work folders and checked broadcasts."""
+"""Session helpers: building a session, the shared work folder, reliable checkpoints and the broadcast row limit."""
 
 from __future__ import annotations
 
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Sides with at most this many rows may be broadcast once their rows are counted.
 BROADCAST_ROW_LIMIT = 200_000
@@ -58,11 +57,6 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make sure reliable checkpoints have a folder; returns it."""
-    return work_dir(spark)
-
-
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """``df`` written once to the shared checkpoint folder, its lineage cut.
 
