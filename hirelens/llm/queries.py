@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import bpe, decontaminate, language, simhash, token_files
+from hirelens.llm import bpe, decontaminate, language, secrets, simhash, token_files
 from hirelens.session import fresh_dir
 from hirelens.tables import read_table
 
@@ -46,3 +46,25 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_dir(spark, "token_files")
     token_files.write_token_files(read_table(spark, folder, "documents"), path, _tokenizer("byte_bpe_50k.json"))
     return token_files.token_offsets(spark, path)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document its secrets: counts by kind and all spans as ``kind:start:end``."""
+    docs = read_table(spark, folder, "documents")
+    kind = F.element_at(F.array(*map(F.lit, secrets.KINDS)), F.col("kind") + 1)
+    label = F.concat_ws(":", kind, F.col("start"), F.col("end"))
+    base = F.col("kind") < len(secrets.STRONG)
+    entry = F.struct("start", "kind", "end", label.alias("label"))
+    per_doc = (
+        secrets.find_secrets(docs)
+        .groupBy("doc_id")
+        .agg(
+            *(F.count_if(F.col("kind") == i).alias(f"n_{name}") for i, name in enumerate(secrets.STRONG)),
+            F.sort_array(F.collect_list(F.when(base, entry))).alias("base"),
+            F.sort_array(F.collect_list(entry)).alias("spans"),
+        )
+    )
+    joined = docs.select("doc_id").join(per_doc, "doc_id", "left")
+    counts = (F.coalesce(f"n_{name}", F.lit(0)).cast("bigint").alias(f"n_{name}") for name in secrets.STRONG)
+    text = lambda name: F.coalesce(F.array_join(F.col(name)["label"], ","), F.lit(""))
+    return joined.select("doc_id", *counts, F.sha2(text("base"), 256).alias("base_sha256"), text("spans").alias("spans"))
