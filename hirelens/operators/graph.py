@@ -64,30 +64,43 @@ def _undirected(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, label)``: the smallest node of each connected component of ``(src, dst)`` edges.
 
-    Each node starts labelled by itself and repeatedly takes the smallest
-    label among itself and its neighbours until no label changes.  Each round
-    is a join and an aggregate, checkpointed so lineage stays one round long.
+    Alternates two steps until the edges stop changing: every node links its
+    larger neighbours, then its smaller ones, to the smallest node it knows.
+    Components of any diameter end as stars around their smallest node after
+    few rounds.  Each round is checkpointed, so lineage stays one round long.
+    Edges with a null end are left out.
     """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = reliable_checkpoint(both.distinct())
-    labels = reliable_checkpoint(both.select(F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        updated = reliable_checkpoint(
-            labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
-                "node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("old")
-            )
-        )
-        changed = updated.where(F.col("label") != F.col("old")).limit(1).count()
-        labels = updated.select("node", "label")
-        if changed == 0:
-            break
-    return labels
+    edges = edges.select("src", "dst").where("src is not null and dst is not null")
+    edges = reliable_checkpoint(edges.select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct())
+    nodes = edges.select(F.explode(F.array("high", "low")).alias("node")).distinct()
+    links, before = edges.where("high <> low"), None
+    while (now := _edge_summary(links)) != before:
+        links, before = reliable_checkpoint(_small_star(_large_star(links))), now
+    return nodes.join(links.select(F.col("high").alias("node"), F.col("low").alias("label")), "node", "left").select(
+        "node", F.coalesce("label", "node").alias("label")
+    )
+
+
+def _edge_summary(links: DataFrame) -> tuple:
+    parts = [F.sum(F.xxhash64("high", "low", F.lit(seed)).cast("decimal(38,0)")) for seed in (1, 2)]
+    return tuple(links.agg(F.count(F.lit(1)), *parts).first())
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("high").alias("node"), F.col("low").alias("other")).unionByName(
+        links.select(F.col("low").alias("node"), F.col("high").alias("other"))
+    )
+    least = both.groupBy("node").agg(F.min("other").alias("least")).select("node", F.least("node", "least").alias("least"))
+    return both.where("other > node").join(least, "node").select(F.col("other").alias("high"), F.col("least").alias("low")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    lower = links.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+    return lower.unionByName(least.select("high", F.col("least").alias("low"))).distinct()
 
 
 def skill_clusters(links: DataFrame, min_ads: int = 20) -> DataFrame:
