@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import bpe, decontaminate, language, secrets, simhash, token_files
+from hirelens.llm import bpe, decontaminate, language, licenses, main_text, quality, secrets, simhash, token_files, warc
 from hirelens.session import fresh_dir
 from hirelens.tables import read_table
 
@@ -68,3 +68,27 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = (F.coalesce(f"n_{name}", F.lit(0)).cast("bigint").alias(f"n_{name}") for name in secrets.STRONG)
     text = lambda name: F.coalesce(F.array_join(F.col(name)["label"], ","), F.lit(""))
     return joined.select("doc_id", *counts, F.sha2(text("base"), 256).alias("base_sha256"), text("spans").alias("spans"))
+
+
+def license_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document the places of exact license phrases and the labels of all license blocks."""
+    return licenses.license_labels(read_table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of all pages, read back from the archives written for them."""
+    path = fresh_dir(spark, "warc")
+    warc.write_archives(read_table(spark, folder, "pages"), path)
+    return warc.read_archives(spark, path).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Rule statistics of every document and whether rules and isolation forest keep it."""
+    docs = read_table(spark, folder, "documents")
+    return quality.judge(docs, quality.learn_forest(docs, read_table(spark, folder, "labels")))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = main_text.extract_main_text(read_table(spark, folder, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))

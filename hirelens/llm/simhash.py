@@ -12,7 +12,7 @@ from collections.abc import Iterable, Iterator
 from itertools import combinations
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -120,5 +120,5 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, seed:
     distinct = reliable_checkpoint(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
     groups = connected_components(link_fingerprints(distinct.select("fp"), max_bits))
     named = distinct.join(groups.select(F.col("node").alias("fp"), F.col("label").alias("component")), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    smallest = named.withColumn("component_id", F.min("first_id").over(Window.partitionBy("component")))
-    return marked.join(smallest.select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    return marked.join(named.join(smallest, "component").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
