@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,8 @@ class PieceEncoder:
         """Token ids as little-endian unsigned 32-bit integers."""
         if any(s in text for s in self.special):
             return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
-        found = self.pieces.findall(text)
+        # Where single spaces and line breaks part the words, no piece crosses them, and a plain split does.
+        found = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         cache = self.cache
         try:
             return b"".join([cache[p] for p in found])
@@ -52,9 +54,21 @@ class PieceEncoder:
             if len(cache) > CACHE_PIECES:
                 cache.clear()
             new = [p for p in dict.fromkeys(found) if p not in cache]
+            if "\0" in text or not all(p == "\n" or p.removeprefix(" ").split() == [p.removeprefix(" ")] for p in new):
+                found = self.pieces.findall(text)
+                new = [p for p in dict.fromkeys(found) if p not in cache and p.strip()]
+                spaces = {p: array("I", self.tokenizer.encode(p, add_special_tokens=False).ids).tobytes() for p in set(found) if not p.strip()}
+            else:
+                spaces = {}
             for piece, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 cache[piece] = array("I", made.ids).tobytes()
-            return b"".join([cache[p] for p in found])
+            return b"".join([spaces[p] if p in spaces else cache[p] for p in found])
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str) -> PieceEncoder:
+    """One encoder for each worker process, so that later tasks find its pieces encoded."""
+    return PieceEncoder(tokenizer_json)
 
 
 def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = 0) -> None:
@@ -68,7 +82,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     end = array("I", [end_id]).tobytes()
 
     def start():
-        encoder = PieceEncoder(shared.value)
+        encoder = _encoder(shared.value)
 
         def run(rows: Iterable[tuple]) -> Iterator[tuple]:
             for doc_id, text in rows:
