@@ -24,7 +24,7 @@ from hirelens.llm.rows import map_rows
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 600_000
 
 # How byte-level vocabularies split text into pieces that are encoded one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
@@ -40,6 +40,8 @@ class PieceEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces = regex.compile(PIECES)
         self.cache: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
@@ -52,18 +54,32 @@ class PieceEncoder:
             return b"".join([cache[p] for p in found])
         except KeyError:
             if len(cache) > CACHE_PIECES:
-                cache.clear()
+                # Pieces that are still in use come back from the older half.
+                self.older, self.cache = cache, {}
+                cache = self.cache
             new = [p for p in dict.fromkeys(found) if p not in cache]
+            cache.update((p, self.older[p]) for p in new if p in self.older)
+            new = [p for p in new if p not in cache]
             if "\0" in text or not all(p == "\n" or p.removeprefix(" ").split() == [p.removeprefix(" ")] for p in new):
                 found = self.pieces.findall(text)
                 new = [p for p in dict.fromkeys(found) if p not in cache and p.strip()]
                 spaces = {p: array("I", self.tokenizer.encode(p, add_special_tokens=False).ids).tobytes() for p in set(found) if not p.strip()}
             else:
                 spaces = {}
-            for piece, made in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                cache[piece] = array("I", made.ids).tobytes()
+            self._remember(new)
             return b"".join([spaces[p] if p in spaces else cache[p] for p in found])
 
+    def _remember(self, new: list[str]) -> None:
+        """Encode pieces without line breaks in one call, parted by line breaks, and keep their ids."""
+        line_break = self.line_break
+        ids = np.array(self.tokenizer.encode("\n".join(p for p in new if p != "\n"), add_special_tokens=False).ids, "<u4")
+        ends = np.append(np.flatnonzero(ids == line_break), len(ids)).tolist()
+        data, start = ids.tobytes(), 0
+        for piece, end in zip((p for p in new if p != "\n"), ends):
+            self.cache[piece] = data[4 * start : 4 * end]
+            start = end + 1
+        self.cache["\n"] = array("I", [line_break]).tobytes()
+
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> PieceEncoder:
