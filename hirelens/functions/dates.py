@@ -34,3 +34,8 @@ def parse_run_stamp(stamp: Column) -> Column:
         F.substring(stamp, 10, 2), F.lit(":"), F.substring(stamp, 12, 2), F.lit(":"), F.substring(stamp, 14, 2),
     )
     return F.when(ok, text.try_cast("timestamp_ntz"))
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Seconds from ``start`` to ``end`` by the wall clock, whatever the session time zone."""
+    return (end - start).cast("interval second").cast("decimal(38,6)").cast("double")

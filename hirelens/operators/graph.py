@@ -140,7 +140,9 @@ def skill_centrality(
     tolerance = relative_error * teleport * (1.0 - contraction) / contraction
     scores = reliable_checkpoint(nodes.select("node", F.lit(1.0 / n).alias("score")))
     rounds = 0
-    while rounds < max_rounds:
+    while True:
+        if rounds >= max_rounds:
+            raise RuntimeError(f"scores still change after {max_rounds} rounds")
         previous = scores
         for _ in range(check_every):
             flow = transitions.join(scores.withColumnRenamed("node", "src"), "src").groupBy(F.col("dst").alias("node")).agg(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hirelens.functions.dates import parse_ad_timestamp
+from hirelens.functions.dates import parse_ad_timestamp, seconds_between
 from hirelens.operators.normalize import ad_copies, dedup_ads, explode_hits, quarantine_rejects
 from hirelens.schema import AD_CONTENT_COLUMNS
 from hirelens.session import reliable_checkpoint
@@ -126,7 +126,7 @@ def term_coverage(pages: DataFrame) -> DataFrame:
     """Per exact search term: responses, non-null hits, distinct ads and ads no other term found."""
     per_term = pages.groupBy("term").agg(
         F.count(F.lit(1)).alias("responses"),
-        F.sum(F.coalesce(F.size(F.filter("hits", lambda h: h.isNotNull())), F.lit(0))).alias("hits"),
+        F.sum(F.coalesce(F.array_size(F.filter("hits", lambda h: h.isNotNull())), F.lit(0))).alias("hits"),
     )
     pairs = ad_copies(pages).select("term", "job_id").distinct()
     terms_per_ad = pairs.groupBy("job_id").agg(F.count(F.lit(1)).alias("n_terms"))
@@ -160,7 +160,7 @@ def validate_raw_pages(pages: DataFrame) -> DataFrame:
     """Defects in the raw responses by kind; all nine checks, zero when clean."""
     page_level = pages.agg(
         F.count_if(F.col("hits").isNull()).alias("hits_null"),
-        F.count_if(F.size("hits") == 0).alias("hits_empty"),
+        F.count_if(F.array_size("hits") == 0).alias("hits_empty"),
     )
     rejects = quarantine_rejects(pages).agg(
         *[F.count_if(F.col("reason") == r).alias(r) for r in ["null_hit", "missing_id", "bad_id"]]
@@ -171,7 +171,7 @@ def validate_raw_pages(pages: DataFrame) -> DataFrame:
 
     def bad_label_count(list_col: str):
         return F.coalesce(
-            F.size(F.filter(F.col(list_col), lambda e: e.isNull() | e["label"].isNull() | (e["label"] == ""))), F.lit(0)
+            F.array_size(F.filter(F.col(list_col), lambda e: e.isNull() | e["label"].isNull() | (e["label"] == ""))), F.lit(0)
         )
 
     hit_level = hits.agg(
@@ -205,7 +205,7 @@ def ad_time_open(pages: DataFrame) -> DataFrame:
     """
     copies = ad_copies(pages)
     span = copies.groupBy("job_id").agg(
-        (F.timestamp_diff("MICROSECOND", F.min("fetched_at"), F.max("fetched_at")) / 1e6 / 86400.0).alias("days_seen")
+        (seconds_between(F.min("fetched_at"), F.max("fetched_at")) / 86400.0).alias("days_seen")
     )
     occupation = dedup_ads(pages).select("job_id", "occupation").where(F.col("occupation").isNotNull())
     return (

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.dates import seconds_between
 from hirelens.functions.skills import skill_group
 from hirelens.operators.joins import ads_inner_skills
 
@@ -17,8 +18,8 @@ def _days_open(ads: DataFrame) -> DataFrame:
     )
     # Difference of wall-clock values, independent of the session time zone
     # (casting to instants would shift it by an hour across a DST change).
-    micros = F.timestamp_diff("MICROSECOND", F.col("publication_date"), F.col("application_deadline"))
-    return dated.select("occupation", "job_id", (micros / 1e6 / SECONDS_PER_DAY).alias("days"))
+    seconds = seconds_between(F.col("publication_date"), F.col("application_deadline"))
+    return dated.select("occupation", "job_id", (seconds / SECONDS_PER_DAY).alias("days"))
 
 
 def days_to_deadline_stats(ads: DataFrame) -> DataFrame:

@@ -164,7 +164,7 @@ def skills_from_descriptions(ads: DataFrame, skills: DataFrame, chunk_size: int
     as broadcast variables of at most ``chunk_size`` names each, one scan per
     chunk, so what is broadcast is always bounded.
     """
-    vocab = skills.where(F.length(F.trim(F.col("skill_name"))) >= 2).select(
+    vocab = skills.where(F.length(F.regexp_replace("skill_name", r"(?U)^\s+|\s+$", "")) >= 2).select(
         F.col("skill_id").cast("bigint").alias("skill_id"), "skill_name"
     )
     docs = ads.where(F.col("job_id").isNotNull() & F.col("description").isNotNull()).select("job_id", "description")

@@ -27,7 +27,7 @@ from hirelens.operators import (
 )
 from hirelens.plans import pipelines
 from hirelens.schema import AD_CONTENT_COLUMNS, JOB_ADS
-from hirelens.session import fresh_dir
+from hirelens.session import fresh_dir, is_folder
 from hirelens.sources import csv, raw, storage
 from hirelens.streaming import jobs as streams
 from hirelens.tables import JobTables, read_search_pages, read_table
@@ -232,7 +232,11 @@ DEFAULT_SELECTED_SKILLS = ["Python", "SQL"]
 
 def employers_for_skills(spark: SparkSession, folder: str, skills: list[str] | None = None) -> DataFrame:
     """Employers with an ad asking for any of the chosen skills."""
-    return measures.employers_for_skills(_ads(spark, folder), _links(spark, folder), skills or DEFAULT_SELECTED_SKILLS)
+    if skills is None:
+        skills = DEFAULT_SELECTED_SKILLS
+    if not skills:
+        raise ValueError("name at least one skill")
+    return measures.employers_for_skills(_ads(spark, folder), _links(spark, folder), skills)
 
 
 def jobs_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -471,10 +475,18 @@ def land_search_responses(spark: SparkSession, folder: str) -> DataFrame:
 # Streams -----------------------------------------------------------------------------------------
 
 
+def _pages_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed responses as a stream, whether the table is one file or a folder of files."""
+    table = f"{folder.rstrip('/')}/search_pages.parquet"
+    if is_folder(spark, table):
+        return streams.read_pages_stream(spark, table)
+    return streams.read_pages_stream(spark, folder, glob="search_pages.parquet")
+
+
 def stream_normalize_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming ads normalization over every landed response; return the maintained table."""
     base = fresh_dir(spark, "stream-ads")
-    pages = streams.read_pages_stream(spark, folder, glob="search_pages*.parquet")
+    pages = _pages_stream(spark, folder)
     streams.start_ads_stream(pages, f"{base}/out", f"{base}/checkpoint").wait()
     return streams.current_ads(spark, f"{base}/out").select("job_id", *AD_CONTENT_COLUMNS)
 
@@ -482,7 +494,7 @@ def stream_normalize_pages(spark: SparkSession, folder: str) -> DataFrame:
 def stream_skill_mentions_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming mention count over every landed response; return the maintained counts."""
     base = fresh_dir(spark, "stream-mentions")
-    pages = streams.read_pages_stream(spark, folder, glob="search_pages*.parquet")
+    pages = _pages_stream(spark, folder)
     streams.start_mentions_stream(pages, f"{base}/out", f"{base}/checkpoint").wait()
     return streams.current_mentions(spark, f"{base}/out")
 
