@@ -39,46 +39,56 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces = regex.compile(PIECES)
-        self.cache: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.ends = {p: self._encode_whole(p) for p in ",."}
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self.cache: dict[str, bytes] = {"\n": self._encode_whole("\n")}
+        self.older: dict[str, bytes] = {}
+
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         if any(s in text for s in self.special):
-            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+            return self._encode_whole(text)
+        if len(self.cache) > CACHE_PIECES:
+            # Pieces that are still in use come back from the older half.
+            self.older, self.cache = self.cache, {"\n": self.cache["\n"]}
         # Where single spaces and line breaks part the words, no piece crosses them, and a plain split does.
         found = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        cache = self.cache
-        try:
-            return b"".join([cache[p] for p in found])
-        except KeyError:
-            if len(cache) > CACHE_PIECES:
-                # Pieces that are still in use come back from the older half.
-                self.older, self.cache = cache, {}
-                cache = self.cache
-            new = [p for p in dict.fromkeys(found) if p not in cache]
-            cache.update((p, self.older[p]) for p in new if p in self.older)
-            new = [p for p in new if p not in cache]
-            if "\0" in text or not all(p == "\n" or p.removeprefix(" ").split() == [p.removeprefix(" ")] for p in new):
-                found = self.pieces.findall(text)
-                new = [p for p in dict.fromkeys(found) if p not in cache and p.strip()]
-                spaces = {p: array("I", self.tokenizer.encode(p, add_special_tokens=False).ids).tobytes() for p in set(found) if not p.strip()}
+        new = set(found).difference(self.cache)
+        if "\0" in text or not all(p.removeprefix(" ").split() == [p.removeprefix(" ")] for p in new):
+            found = self.pieces.findall(text)
+            new = set(found).difference(self.cache)
+        if new:
+            self._learn(new)
+        return b"".join(map(self.cache.__getitem__, found))
+
+    def _learn(self, new: Iterable[str]) -> None:
+        """Keep the ids of pieces that are not in the cache, from its older half or else encoded in one call."""
+        cache, older = self.cache, self.older
+        words, ended = [], []
+        for piece in new:
+            if piece in older:
+                cache[piece] = older[piece]
+            elif not piece.strip():
+                cache[piece] = self._encode_whole(piece)
+            elif piece[-1] in self.ends and piece[-2:-1].isalpha():
+                # A full stop or comma after a letter is encoded apart from the word before it.
+                ended.append(piece)
             else:
-                spaces = {}
-            self._remember(new)
-            return b"".join([spaces[p] if p in spaces else cache[p] for p in found])
-
-    def _remember(self, new: list[str]) -> None:
-        """Encode pieces without line breaks in one call, parted by line breaks, and keep their ids."""
-        line_break = self.line_break
-        ids = np.array(self.tokenizer.encode("\n".join(p for p in new if p != "\n"), add_special_tokens=False).ids, "<u4")
-        ends = np.append(np.flatnonzero(ids == line_break), len(ids)).tolist()
-        data, start = ids.tobytes(), 0
-        for piece, end in zip((p for p in new if p != "\n"), ends):
-            self.cache[piece] = data[4 * start : 4 * end]
-            start = end + 1
-        self.cache["\n"] = array("I", [line_break]).tobytes()
+                words.append(piece)
+        if ended:
+            self._learn({p[:-1] for p in ended}.difference(cache, words))
+        if words:
+            # This call leaves out the places of tokens in the text, which nothing here needs.
+            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(words, [*(4 * np.flatnonzero(ids == self.line_break)).tolist(), len(data)]):
+                cache[word] = data[start:end]
+                start = end + 4
+        for piece in ended:
+            cache[piece] = cache[piece[:-1]] + self.ends[piece[-1]]
 
 
 @lru_cache(maxsize=1)
