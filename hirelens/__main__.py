@@ -1,4 +1,5 @@
-"""Command line: ``python -m hirelens list``, ``run JOB FOLDER`` or ``stream KIND ...``.
+"""Command line: ``python -m hirelens list``, ``run JOB FOLDER``,
+``dashboard FOLDER OUTPUT`` or ``stream KIND ...``.
 
 ``FOLDER`` holds the tables as ``<name>.parquet``.  ``run`` prints the first
 rows, or writes the whole result with ``--out`` (Parquet, CSV or JSON).
@@ -11,7 +12,8 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from hirelens.plans import jobs
+from hirelens.functions.filters import FILTER_COLUMNS, JobFilter
+from hirelens.plans import jobs, pipelines
 from hirelens.session import build_session
 from hirelens.streaming import jobs as streams
 
@@ -24,6 +26,22 @@ def job_names() -> list[str]:
     )
 
 
+def _add_filters(parser: argparse.ArgumentParser) -> None:
+    for name in FILTER_COLUMNS:
+        parser.add_argument(f"--{name.replace('_', '-')}", default=None, help=f"only ads with this {name.replace('_', ' ')}")
+
+
+def _options(parser: argparse.ArgumentParser, job, chosen: dict[str, str], output: str | None) -> dict:
+    """The job's arguments for the given filters and output; one that it doesn't take is an error."""
+    takes = inspect.signature(job).parameters
+    options = {"job_filter": JobFilter(**chosen)} if chosen and "job_filter" in takes else dict(chosen)
+    if output:
+        options["output"] = output
+    if unknown := set(options) - set(takes):
+        parser.error(f"{job.__name__} takes no {', '.join(sorted(unknown))}")
+    return options
+
+
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="hirelens")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -36,6 +54,14 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", default=None, help="write the result here instead of printing it")
     run.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     run.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
+    run.add_argument("--output", default=None, help="where a job that writes tables keeps them")
+    _add_filters(run)
+    raw = sub.add_parser("dashboard", help="build the tables from response files and show the dashboard")
+    raw.add_argument("folder", help="folder of job_ads_*.json response files")
+    raw.add_argument("output", help="where the tables are kept")
+    raw.add_argument("--master", default=None)
+    raw.add_argument("--checkpoint-dir", default=None, help="shared folder for checkpoints")
+    _add_filters(raw)
     stream = sub.add_parser("stream", help="keep a table current while responses land")
     stream.add_argument("kind", choices=["ads", "mentions"])
     stream.add_argument("landing", help="folder where search_pages Parquet files land")
@@ -63,7 +89,12 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(args.master)
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    result = getattr(jobs, args.job)(spark, args.folder)
+    chosen = {name: getattr(args, name) for name in FILTER_COLUMNS if getattr(args, name) is not None}
+    if args.command == "dashboard":
+        pipelines.raw_files_to_dashboard(spark, args.folder, args.output, JobFilter(**chosen)).show(1000, truncate=False)
+        return
+    job = getattr(jobs, args.job)
+    result = job(spark, args.folder, **_options(parser, job, chosen, args.output))
     if args.out:
         writer = result.write.mode("overwrite").format(args.format)
         if args.format == "csv":

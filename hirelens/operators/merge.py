@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hirelens.functions.text import variant_key
 from hirelens.operators.normalize import number_in_order
 from hirelens.schema import AD_COLUMNS, AD_CONTENT_COLUMNS
+from hirelens.session import reliable_checkpoint
 
 
 def _content_digest():
@@ -69,3 +71,17 @@ def upsert_skill_links(new_links: DataFrame, refreshed_ids: DataFrame, published
     skills = number_in_order(merged.select("skill_name").distinct(), "skill_name", "skill_id")
     links = merged.join(skills, "skill_name").select("job_id", "skill_id", "skill_name", "skill_type")
     return links, skills
+
+
+def merge_skill_variants(links: DataFrame) -> DataFrame:
+    """Distinct ``(job_id, skill_name, skill_type)`` with one spelling per skill.
+
+    Names that differ only in case, outer white space or Unicode form take the
+    spelling with the most link rows, the smallest of equally frequent ones.
+    Links without a name keep none.
+    """
+    spelled = links.where(F.col("skill_name").isNotNull()).groupBy("skill_name").agg(F.count(F.lit(1)).alias("n"))
+    keyed = reliable_checkpoint(spelled.withColumn("key", variant_key(F.col("skill_name"))))
+    chosen = keyed.groupBy("key").agg(F.min(F.struct(-F.col("n"), "skill_name"))["skill_name"].alias("chosen"))
+    renamed = keyed.join(chosen, "key").select("skill_name", "chosen")
+    return links.join(renamed, "skill_name", "left").select("job_id", F.col("chosen").alias("skill_name"), "skill_type").distinct()

@@ -48,10 +48,10 @@ def _minhash(hash_sets: pd.Series) -> pd.Series:
     return pd.Series(list(out))
 
 
-def near_duplicate_ads(
+def similar_descriptions(
     ads: DataFrame, threshold: float = 0.8, shingle_words: int = 5, min_words: int = 50
-) -> DataFrame:
-    """Pairs of distinct ads whose descriptions have shingle Jaccard similarity >= ``threshold``.
+) -> tuple[DataFrame, DataFrame]:
+    """Ads by distinct description ``(set_id, job_id)``, and similar pairs of those ``(a, b, similarity)``.
 
     Words are lower-cased runs of letters or digits; shingles are runs of
     ``shingle_words`` words.  Identical shingle sets are merged first, so a
@@ -97,6 +97,14 @@ def near_duplicate_ads(
         )
         .where(F.col("similarity") >= threshold)
     )
+    return membership, scored
+
+
+def near_duplicate_ads(
+    ads: DataFrame, threshold: float = 0.8, shingle_words: int = 5, min_words: int = 50
+) -> DataFrame:
+    """Pairs of distinct ads whose descriptions have shingle Jaccard similarity >= ``threshold``."""
+    membership, scored = similar_descriptions(ads, threshold, shingle_words, min_words)
     members_a = membership.select(F.col("set_id").alias("a"), F.col("job_id").alias("x"))
     members_b = membership.select(F.col("set_id").alias("b"), F.col("job_id").alias("y"))
     across = scored.join(members_a, "a").join(members_b, "b").select("x", "y", "similarity")
@@ -200,16 +208,21 @@ def repost_chains(ads: DataFrame, threshold: float = 0.8) -> DataFrame:
     member's first publication, and the chain's length, first and last
     publication.
     """
-    pairs = near_duplicate_ads(ads, threshold)
+    membership, similar = similar_descriptions(ads, threshold)
     keyed = ads.where(F.col("job_id").isNotNull() & F.col("employer_name").isNotNull() & F.col("title").isNotNull()).select(
         "job_id", "employer_name", "title"
     ).distinct()
-    same = (
-        pairs.join(keyed.withColumnRenamed("job_id", "job_id_a"), "job_id_a")
-        .join(keyed.withColumnRenamed("job_id", "job_id_b"), ["job_id_b", "employer_name", "title"])
-        .select(F.col("job_id_a").alias("src"), F.col("job_id_b").alias("dst"))
-        .distinct()
+    # Ads of one description, employer and title all link to the smallest id among them,
+    # and similar descriptions link through those, so links grow with the ads, not their pairs.
+    alike = reliable_checkpoint(membership.join(keyed, "job_id"))
+    first = reliable_checkpoint(alike.groupBy("set_id", "employer_name", "title").agg(F.min("job_id").alias("first_id")))
+    within = alike.join(first, ["set_id", "employer_name", "title"]).select(F.col("first_id").alias("src"), F.col("job_id").alias("dst"))
+    across = (
+        similar.join(first.select(F.col("set_id").alias("a"), "employer_name", "title", F.col("first_id").alias("src")), "a")
+        .join(first.select(F.col("set_id").alias("b"), "employer_name", "title", F.col("first_id").alias("dst")), ["b", "employer_name", "title"])
+        .select("src", "dst")
     )
+    same = within.unionByName(across).where("src <> dst").distinct()
     members = connected_components(same)
     published = ads.where(F.col("job_id").isNotNull()).groupBy("job_id").agg(F.min("publication_date").alias("published"))
     dated = members.join(published, members["node"] == published["job_id"], "left").select(

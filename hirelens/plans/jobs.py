@@ -326,8 +326,12 @@ def check_lengths(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_tables(spark: SparkSession, folder: str) -> DataFrame:
-    """Row and column counts per table."""
-    return quality.profile_tables(JobTables.load(spark, folder).as_dict())
+    """Row and column counts per table; prints the first five rows of each by key."""
+    tables = JobTables.load(spark, folder).as_dict()
+    for name, rows in quality.preview_tables(tables).items():
+        print(name)
+        rows.show(truncate=40)
+    return quality.profile_tables(tables)
 
 
 def region_city_conflicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -430,27 +434,33 @@ def reconcile_published_ads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Pipelines that write ----------------------------------------------------------------------------
-# Output goes to a new folder below the shared work folder (spark.checkpoint.dir).
+# ``output`` is where the tables are kept; without one they go to a new folder below the
+# shared work folder (spark.checkpoint.dir).
 
 
-def normalize_search_pages(spark: SparkSession, folder: str) -> DataFrame:
+def normalize_search_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Normalize every raw response and publish the four tables as one release."""
-    return pipelines.normalize_search_pages(spark, _pages(spark, folder), fresh_dir(spark, "normalized"))
+    return pipelines.normalize_search_pages(spark, _pages(spark, folder), output or fresh_dir(spark, "normalized"))
 
 
-def upsert_job_ads(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_job_ads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge ads from the raw responses into the published ads; returns the published merge."""
-    return pipelines.upsert_job_ads(spark, _pages(spark, folder), _ads(spark, folder), fresh_dir(spark, "job_ads"))
+    return pipelines.upsert_job_ads(spark, _pages(spark, folder), _ads(spark, folder), output or fresh_dir(spark, "job_ads"))
 
 
-def upsert_skill_links(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_skill_links(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Merge links from the raw responses into the published links; returns the published merge."""
-    return pipelines.upsert_skill_links(spark, _pages(spark, folder), _links(spark, folder), fresh_dir(spark, "links"))
+    return pipelines.upsert_skill_links(spark, _pages(spark, folder), _links(spark, folder), output or fresh_dir(spark, "links"))
 
 
-def write_processed_csv(spark: SparkSession, folder: str) -> DataFrame:
+def merge_skill_variants(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Republish the skill links with one spelling per skill; returns the published links."""
+    return pipelines.merge_skill_variants(spark, _links(spark, folder), output or fresh_dir(spark, "merged-skills"))
+
+
+def write_processed_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the three published tables as CSV; returns rows written per table."""
-    return csv.write_tables_csv(spark, JobTables.load(spark, folder).as_dict(), fresh_dir(spark, "csv"))
+    return csv.write_tables_csv(spark, JobTables.load(spark, folder).as_dict(), output or fresh_dir(spark, "csv"))
 
 
 def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -460,9 +470,9 @@ def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return csv.read_csv(spark, path, JOB_ADS)
 
 
-def publish_tables(spark: SparkSession, folder: str) -> DataFrame:
+def publish_tables(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Copy the published tables under ``processed/`` of a storage location."""
-    return storage.publish_tables(spark, folder, fresh_dir(spark, "storage"))
+    return storage.publish_tables(spark, folder, output or fresh_dir(spark, "storage"))
 
 
 def land_search_responses(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.operators import merge, normalize, quality
+from hirelens.functions.filters import JobFilter
+from hirelens.operators import dashboard, merge, normalize, quality
 from hirelens.schema import AD_COLUMNS
-from hirelens.sources import release
+from hirelens.session import reliable_checkpoint
+from hirelens.sources import raw, release
+
 
 def normalize_search_pages(spark: SparkSession, pages: DataFrame, base: str) -> DataFrame:
     """Normalize all raw responses and publish ads, skills, links and rejects as one release.
@@ -67,3 +70,25 @@ def upsert_skill_links(spark: SparkSession, pages: DataFrame, published_links: D
     refreshed = normalize.dedup_ads(pages).select("job_id")
     links, skills = merge.upsert_skill_links(new_links, refreshed, published_links)
     return release.publish_if_changed(spark, base, {"skills": skills, "job_ad_skills": links}).tables["job_ad_skills"]
+
+
+def merge_skill_variants(spark: SparkSession, published_links: DataFrame, base: str) -> DataFrame:
+    """Republish the links with one spelling per skill, together with the renumbered skills."""
+    links = reliable_checkpoint(merge.merge_skill_variants(published_links))
+    skills = normalize.skill_dimension_from_links(links.where(F.col("skill_name").isNotNull()))
+    merged = links.join(skills, "skill_name", "left").select("job_id", "skill_id", "skill_name", "skill_type")
+    return release.publish_if_changed(spark, base, {"skills": skills, "job_ad_skills": merged}).tables["job_ad_skills"]
+
+
+def raw_files_to_dashboard(spark: SparkSession, raw_folder: str, base: str, job_filter: JobFilter = JobFilter()) -> DataFrame:
+    """Build the tables from a folder of response files at ``base`` and return the dashboard over them.
+
+    Reads every ``job_ads_*.json`` file; a malformed one stops the run and the
+    tables released before stay in force.  Without any valid hit nothing is
+    written and the result is empty.
+    """
+    written = normalize_search_pages(spark, raw.raw_files_as_pages(spark, raw_folder), base)
+    if written.isEmpty():
+        return spark.createDataFrame([], "panel string, label string, n bigint")
+    tables = release.read_release(spark, base, ["job_ads", "job_ad_skills"])
+    return dashboard.dash_bundle(tables["job_ads"], tables["job_ad_skills"], job_filter).stacked()

@@ -24,3 +24,13 @@ def test_run_writes_a_result(data_dir, scratch):
     assert out.returncode == 0, out.stderr[-2000:]
     parts = [f for f in os.listdir(f"{scratch}/out") if f.startswith("part-")]
     assert parts
+
+
+def test_run_takes_filters_and_an_output(data_dir, scratch):
+    out = _run("run", "dash_jobs_by_city", f"{data_dir}/sf0.001", "--master", "local[2]", "--city", "nowhere", cwd=scratch)
+    assert out.returncode == 0 and "|city" in out.stdout, out.stderr[-2000:]
+    assert len([line for line in out.stdout.splitlines() if line.startswith("|")]) == 1
+    refused = _run("run", "top_skills", f"{data_dir}/sf0.001", "--master", "local[2]", "--city", "Lund", cwd=scratch)
+    assert refused.returncode != 0 and "top_skills takes no city" in refused.stderr
+    out = _run("run", "write_processed_csv", f"{data_dir}/sf0.001", "--master", "local[2]", "--output", f"{scratch}/tables", cwd=scratch)
+    assert out.returncode == 0 and {"job_ads", "skills", "job_ad_skills"} <= {f.removesuffix(".csv") for f in os.listdir(f"{scratch}/tables")}

@@ -171,11 +171,28 @@ def test_jdbc_load_keeps_types_and_replaces(spark):
 def test_jdbc_query_binds_values(spark):
     url = _derby()
     jdbc.load_tables_jdbc(spark, _clean_tables(spark), url, DERBY)
-    sql = "SELECT a.job_id FROM {job_ads} a JOIN {job_ad_skills} l ON a.job_id = l.job_id WHERE l.skill_type = :t"
-    rows = jdbc.query_jdbc(spark, url, sql, {"t": "nice_to_have"}, properties=DERBY).collect()
-    assert [r.job_id for r in rows] == [1]
-    injected = jdbc.query_jdbc(spark, url, sql, {"t": "x' OR '1'='1"}, properties=DERBY).collect()
-    assert injected == []
+    sql = 'SELECT l."skill_type", a."job_id" FROM job_ads a JOIN job_ad_skills l ON a."job_id" = l."job_id"'
+    found = jdbc.query_jdbc(spark, url, sql, {"skill_type": "nice_to_have"}, DERBY)
+    assert [r.job_id for r in found.collect()] == [1]
+    assert "PushedFilters: [*IsNotNull(skill_type), *EqualTo(skill_type,nice_to_have)]" in found._jdf.queryExecution().toString()
+    assert jdbc.query_jdbc(spark, url, sql, {"skill_type": "x' OR '1'='1"}, DERBY).collect() == []
+
+
+def test_failed_load_leaves_no_staging_tables(spark):
+    url = _derby()
+    tables = _clean_tables(spark)
+    jdbc.load_tables_jdbc(spark, tables, url, DERBY)
+    # No check reads descriptions, so this fails while the staging table is written.
+    fails_late = F.when(F.col("job_id") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("description"))
+    broken = tables | {"job_ads": tables["job_ads"].withColumn("description", fails_late)}
+    with pytest.raises(Exception, match="lost"):
+        jdbc.load_tables_jdbc(spark, broken, url, DERBY)
+    with jdbc._connection(spark, url, DERBY) as conn:
+        left = conn.getMetaData().getTables(None, "%", "%_staging%", None)
+        assert not left.next()
+        left = conn.getMetaData().getTables(None, "%", "%_STAGING%", None)
+        assert not left.next()
+    assert spark.read.jdbc(url, "job_ads", properties=DERBY).count() == 5
 
 
 def test_release_switches_only_after_checks(spark, data_dir, scratch):
@@ -286,3 +303,29 @@ def test_landed_copy_normalizes_to_the_same_tables(spark, data_dir, scratch):
     for op in (normalize.dedup_ads, normalize.skill_bridge, normalize.quarantine_rejects):
         a, b = op(pages), op(back)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_response_files_become_a_filtered_dashboard(spark, scratch):
+    """Made-up response files; other names are ignored and a malformed file keeps the earlier tables."""
+    import json
+
+    from hirelens.functions.filters import JobFilter
+    from hirelens.plans import pipelines
+
+    def hit(job_id, city, skill):
+        return {"id": job_id, "headline": "T", "workplace_address": {"municipality": city}, "must_have": {"skills": [{"label": skill}]}}
+
+    folder = f"{scratch}/responses"
+    os.makedirs(folder)
+    documents = {"job_ads_a_1.json": {"hits": [hit("1", "Lund", "SQL"), hit("2", "Umeå", "Python")]}, "job_ads_b_1.json": {"hits": [hit("1", "Kalmar", "SQL")]}, "other.json": 5}
+    for name, document in documents.items():
+        with open(f"{folder}/{name}", "w", encoding="utf-8") as f:
+            json.dump(document, f, indent=1, ensure_ascii=False)
+    rows = pipelines.raw_files_to_dashboard(spark, folder, f"{scratch}/tables", JobFilter(city="Lund")).collect()
+    assert {(r.label, r.n) for r in rows if r.panel in ("top_skills", "jobs_by_city")} == {("SQL", 1), ("Lund", 1)}
+    before = release.current_run(spark, f"{scratch}/tables")
+    with open(f"{folder}/job_ads_c_1.json", "w") as f:
+        f.write('{"hits": [')
+    with pytest.raises(Exception):
+        pipelines.raw_files_to_dashboard(spark, folder, f"{scratch}/tables")
+    assert release.current_run(spark, f"{scratch}/tables") == before
