@@ -135,12 +135,34 @@ def _derby():
     return f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
 
 
-def test_jdbc_load_refuses_published_tables(spark, data_dir):
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_jdbc_load_keeps_or_rejects_every_row(spark, data_dir, scale):
+    tables = JobTables.load(spark, f"{data_dir}/{scale}").as_dict()
+    counts = {r.table_name: r.row_count + r.rejected_count for r in jdbc.load_tables_jdbc(spark, tables, _derby(), DERBY).collect()}
+    assert counts == {name: df.count() for name, df in tables.items()}
+
+
+def test_jdbc_load_sets_rows_aside_for_their_first_fault(spark):
+    tables = _clean_tables(spark)
+    # Made-up faulty rows: a repeated and a missing id, a name that is too long, and links to each of them.
+    skills = [(1, "Python"), (2, "SQL"), (2, "SQL again"), (None, "No id"), (3, "x" * 501), (4, "y" * 500)]
+    links = [(0, 1, "must_have"), (0, 1, "must_have"), (0, 2, "must_have"), (0, 3, "must_have"), (77, 3, "must_have"), (0, 4, None), (None, 9, None)]
+    tables["skills"] = spark.createDataFrame(skills, "skill_id bigint, skill_name string")
+    tables["job_ad_skills"] = spark.createDataFrame(links, "job_id bigint, skill_id bigint, skill_type string").withColumn("skill_name", F.lit("n"))
     url = _derby()
-    with pytest.raises(ValueError, match="checks failed"):
-        jdbc.load_tables_jdbc(spark, JobTables.load(spark, f"{data_dir}/sf0.01").as_dict(), url, DERBY)
-    with jdbc._connection(spark, url, DERBY) as conn:
-        assert not jdbc._table_exists(conn, "job_ads")
+    counts = {r.table_name: (r.row_count, r.rejected_count) for r in jdbc.load_tables_jdbc(spark, tables, url, DERBY).collect()}
+    assert counts == {"job_ads": (5, 0), "skills": (3, 3), "job_ad_skills": (2, 5)}
+    rejected = spark.read.jdbc(url, "load_rejects", properties=DERBY)
+    assert sorted((r.table_name, r.reason) for r in rejected.collect()) == [
+        ("job_ad_skills", "foreign_key:job_id"),
+        ("job_ad_skills", "foreign_key:skill_id"),
+        ("job_ad_skills", "not_null:job_id"),
+        ("job_ad_skills", "not_null:skill_type"),
+        ("job_ad_skills", "primary_key"),
+        ("skills", "length:skill_name"),
+        ("skills", "not_null:skill_id"),
+        ("skills", "primary_key"),
+    ]
 
 
 def _clean_tables(spark):
