@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -225,7 +227,12 @@ class _FilterPlan:
     mapping: DataFrame  # filter_id -> combo_id, mask
     combos: DataFrame  # combo_id, mask, filter columns
     masks: list[int]  # filter shapes present, the empty one excluded
-    broadcast: bool  # whether the combos are few enough to broadcast
+    unfiltered: int | None  # combo_id of the selection that sets nothing, if any filter has it
+    n_combos: int
+
+    def sized(self, per_combo: DataFrame, rows_each: int = 1) -> DataFrame:
+        """``per_combo``, broadcast if its at most ``rows_each`` rows per combo are few enough."""
+        return F.broadcast(per_combo) if self.n_combos * rows_each <= BROADCAST_ROW_LIMIT else per_combo
 
 
 def _saved_filter_plan(saved_filters: DataFrame) -> _FilterPlan:
@@ -242,10 +249,10 @@ def _saved_filter_plan(saved_filters: DataFrame) -> _FilterPlan:
         .agg(F.min("filter_id").alias("combo_id"))
         .withColumn("mask", _mask([F.col(c) for c in FILTER_COLUMNS]))
     )
-    shapes = combos.groupBy("mask").agg(F.count(F.lit(1)).alias("n")).collect()
-    small = sum(r["n"] for r in shapes) <= BROADCAST_ROW_LIMIT
+    shapes = combos.groupBy("mask").agg(F.count(F.lit(1)).alias("n"), F.min("combo_id").alias("first")).collect()
+    n_combos = sum(r["n"] for r in shapes)
     side = combos.select("combo_id", "mask", *[F.col(c).alias(f"c_{c}") for c in FILTER_COLUMNS])
-    if small:
+    if n_combos <= BROADCAST_ROW_LIMIT:
         side = F.broadcast(side)
     cond = None
     for c in FILTER_COLUMNS:
@@ -253,7 +260,8 @@ def _saved_filter_plan(saved_filters: DataFrame) -> _FilterPlan:
         cond = eq if cond is None else cond & eq
     mapping = saved_filters.join(side, cond, "inner").select("filter_id", "combo_id", "mask")
     masks = sorted(r["mask"] for r in shapes if r["mask"] != 0)
-    return _FilterPlan(mapping, combos.select("combo_id", "mask", *FILTER_COLUMNS), masks, small)
+    unfiltered = next((r["first"] for r in shapes if r["mask"] == 0), None)
+    return _FilterPlan(mapping, combos.select("combo_id", "mask", *FILTER_COLUMNS), masks, unfiltered, n_combos)
 
 
 def _rows_per_combo(rows: DataFrame, plan: _FilterPlan) -> DataFrame:
@@ -278,8 +286,7 @@ def _rows_per_combo(rows: DataFrame, plan: _FilterPlan) -> DataFrame:
     combo_side = plan.combos.where(F.col("mask") != 0).select(
         "combo_id", F.col("mask").alias("c_mask"), *[F.col(c).alias(f"c_{c}") for c in FILTER_COLUMNS]
     )
-    if plan.broadcast:
-        combo_side = F.broadcast(combo_side)
+    combo_side = plan.sized(combo_side)
     cond = F.col("k_mask") == F.col("c_mask")
     for c in FILTER_COLUMNS:
         cond = cond & F.col(f"k_{c}").eqNullSafe(F.col(f"c_{c}"))
@@ -291,35 +298,28 @@ def _dashboard_rows(ads: DataFrame, links: DataFrame) -> DataFrame:
     return ads_left_skills(ads, links).select("job_id", "skill_id", *FILTER_COLUMNS)
 
 
+def _per_combo(rows: DataFrame, plan: _FilterPlan, summarize: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
+    """``summarize(rows, keys)`` for every combo; all rows are read once more only if some filter sets nothing."""
+    parts = []
+    if plan.masks:
+        parts.append(summarize(_rows_per_combo(rows, plan), ["combo_id"]))
+    if plan.unfiltered is not None or not parts:
+        whole = summarize(rows, [])
+        parts.append(whole.select(F.lit(plan.unfiltered).cast("bigint").alias("combo_id"), *whole.columns))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def dashboard_per_saved_filter(saved_filters: DataFrame, ads: DataFrame, links: DataFrame) -> DataFrame:
     """Headline counts of every saved filter in one batch; zeros for filters nothing passes."""
     plan = _saved_filter_plan(saved_filters)
-    mapping = plan.mapping
-    rows = _dashboard_rows(ads, links)
-    parts = []
-    if plan.masks:
-        tagged = _rows_per_combo(rows, plan)
-        parts.append(
-            tagged.groupBy("combo_id").agg(
-                F.count_distinct("job_id").alias("total_job_ads"),
-                F.count_distinct("skill_id").alias("total_unique_skills"),
-                F.count_distinct("employer_name").alias("total_employers"),
-                F.count_distinct("city").alias("total_cities"),
-            ).withColumn("mask", F.lit(None).cast("int"))
-        )
-    # The empty filter: one global aggregate, attached by mask rather than by combo.
-    parts.append(kpis(rows).select(F.lit(None).cast("bigint").alias("combo_id"), "*", F.lit(0).alias("mask")))
-    per_combo = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    by_combo = mapping.join(per_combo.where(F.col("combo_id").isNotNull()).drop("mask"), "combo_id", "left")
-    global_row = per_combo.where(F.col("mask") == 0).drop("combo_id")
-    counts = ["total_job_ads", "total_unique_skills", "total_employers", "total_cities"]
-    # One row of global counts: a proven-small broadcast, so the filters that set
-    # nothing never meet in one task.
-    out = by_combo.alias("c").join(F.broadcast(global_row).alias("g"), F.col("c.mask") == F.col("g.mask"), "left")
-    return out.select(
-        F.col("c.filter_id").alias("filter_id"),
-        *[F.coalesce(F.col(f"c.{n}"), F.col(f"g.{n}"), F.lit(0)).cast("bigint").alias(n) for n in counts],
-    ).orderBy("filter_id")
+    counted = {"total_job_ads": "job_id", "total_unique_skills": "skill_id", "total_employers": "employer_name", "total_cities": "city"}
+
+    def counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(*(F.count_distinct(c).alias(name) for name, c in counted.items()))
+
+    per_combo = _per_combo(_dashboard_rows(ads, links), plan, counts)
+    out = plan.mapping.join(plan.sized(per_combo), "combo_id", "left")
+    return out.select("filter_id", *(F.coalesce(n, F.lit(0)).cast("bigint").alias(n) for n in counted)).orderBy("filter_id")
 
 
 def top_skills_per_saved_filter(
@@ -327,21 +327,41 @@ def top_skills_per_saved_filter(
 ) -> DataFrame:
     """The ``n`` skills in the most distinct ads for every saved filter, ranked 1..n."""
     plan = _saved_filter_plan(saved_filters)
-    mapping = plan.mapping
-    rows = _dashboard_rows(ads, links).where(F.col("skill_name").isNotNull())
-    counts = rows.groupBy("skill_name").agg(F.count_distinct("job_id").alias("job_count")).select(
-        F.lit(None).cast("bigint").alias("combo_id"), F.lit(0).alias("mask"), "skill_name", "job_count"
+
+    def counts(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.groupBy(*keys, "skill_name").agg(F.count_distinct("job_id").alias("job_count"))
+
+    per_combo = _per_combo(_dashboard_rows(ads, links).where(F.col("skill_name").isNotNull()), plan, counts)
+    order = Window.partitionBy("combo_id").orderBy(F.col("job_count").desc(), "skill_name")
+    ranked = per_combo.withColumn("skill_rank", F.row_number().over(order)).where(F.col("skill_rank") <= n)
+    return (
+        plan.mapping.join(plan.sized(ranked, n), "combo_id")
+        .select("filter_id", F.col("skill_rank").cast("int").alias("skill_rank"), "skill_name", F.col("job_count").cast("bigint").alias("job_count"))
+        .orderBy("filter_id", "skill_rank")
     )
-    if plan.masks:
-        tagged = _rows_per_combo(rows, plan)
-        per_combo = tagged.groupBy("combo_id", "skill_name").agg(F.count_distinct("job_id").alias("job_count"))
-        counts = counts.unionByName(per_combo.withColumn("mask", F.lit(None).cast("int")))
-    rank = Window.partitionBy("combo_id", "mask").orderBy(F.col("job_count").desc(), "skill_name")
-    ranked = counts.withColumn("skill_rank", F.row_number().over(rank)).where(F.col("skill_rank") <= n)
-    specific = mapping.join(ranked.where(F.col("combo_id").isNotNull()).drop("mask"), "combo_id", "inner")
-    # At most n ranked rows for the empty selection: a proven-small broadcast.
-    general = mapping.where(F.col("mask") == 0).join(
-        F.broadcast(ranked.where(F.col("mask") == 0).drop("combo_id")), "mask", "inner"
+
+
+def saved_filter_digest(saved_filters: DataFrame, ads: DataFrame, links: DataFrame, n: int = TOP_N) -> DataFrame:
+    """The ``n`` newest of ``ads`` that match each saved filter, with the number of all that do.
+
+    ``ads`` has one row per ``job_id``; an ad matches if one of its rows with
+    ``links`` passes the filter, and counts once.  Filters that nothing matches
+    give no row.
+    """
+    plan = _saved_filter_plan(saved_filters)
+    rows = ads.join(links.select("job_id", "skill_name", "skill_type"), "job_id", "left").select("job_id", "publication_date", *FILTER_COLUMNS)
+
+    def matches(rows: DataFrame, keys: list[str]) -> DataFrame:
+        return rows.select(*keys, "job_id", "publication_date").distinct()
+
+    matched = reliable_checkpoint(_per_combo(rows, plan, matches))
+    newest = Window.partitionBy("combo_id").orderBy(F.col("publication_date").desc_nulls_last(), "job_id")
+    ranked = matched.withColumn("ad_rank", F.row_number().over(newest)).where(F.col("ad_rank") <= n)
+    totals = matched.groupBy("combo_id").agg(F.count(F.lit(1)).alias("new_ads"))
+    shown = ranked.join(plan.sized(totals), "combo_id").drop("publication_date")
+    detailed = shown.join(ads.select("job_id", "title", "employer_name", "publication_date", "webpage_url"), "job_id")
+    return (
+        plan.mapping.join(plan.sized(detailed, n), "combo_id")
+        .select("filter_id", F.col("ad_rank").cast("int").alias("ad_rank"), "job_id", "title", "employer_name", "publication_date", "webpage_url", "new_ads")
+        .orderBy("filter_id", "ad_rank")
     )
-    cols = ["filter_id", F.col("skill_rank").cast("int").alias("skill_rank"), "skill_name", F.col("job_count").cast("bigint").alias("job_count")]
-    return specific.select(*cols).unionByName(general.select(*cols)).orderBy("filter_id", "skill_rank")

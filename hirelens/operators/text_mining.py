@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hirelens.functions.text import shingles, words
 from hirelens.operators.graph import connected_components
-from hirelens.session import BROADCAST_ROW_LIMIT, reliable_checkpoint
+from hirelens.session import reliable_checkpoint
 
 # MinHash parameters: BANDS bands of ROWS hashes each.  A pair with shingle
 # Jaccard similarity s becomes a candidate with probability
@@ -124,78 +122,35 @@ def near_duplicate_ads(
 # Skills named in descriptions ---------------------------------------------------------------------
 
 
-def _find_skills(vocabulary):
-    """Task function scanning descriptions for the names in the broadcast ``vocabulary``."""
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        by_key: dict[str, list[tuple[int, str]]] = {}
-        for key, skill_id, name in vocabulary.value:
-            by_key.setdefault(key, []).append((skill_id, name))
-        for key, entries in by_key.items():
-            automaton.add_word(key, (key, entries))
-        automaton.make_automaton()
-        for batch in batches:
-            out_ids: list[int] = []
-            out_skill: list[int] = []
-            out_name: list[str] = []
-            for job_id, text in zip(batch["job_id"], batch["description"]):
-                lowered = text.lower()
-                last = len(lowered) - 1
-                found = set()
-                for end, (key, entries) in automaton.iter(lowered):
-                    start = end - len(key) + 1
-                    if start > 0 and lowered[start - 1].isalnum():
-                        continue
-                    if end < last and lowered[end + 1].isalnum():
-                        continue
-                    for skill_id, name in entries:
-                        if skill_id not in found:
-                            found.add(skill_id)
-                            out_ids.append(job_id)
-                            out_skill.append(skill_id)
-                            out_name.append(name)
-            yield pd.DataFrame({"job_id": out_ids, "skill_id": out_skill, "skill_name": out_name})
-
-    return run
-
-
-def skills_from_descriptions(ads: DataFrame, skills: DataFrame, chunk_size: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+LETTER_OR_DIGIT = r"[\p{L}\p{N}]"
+# What a text is looked up by: its words and its single marks.
+LOOKUP = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\p{Z}\s]"
+
+
+def _lookup_keys(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(LOOKUP), 0)
+
+
+def skills_from_descriptions(ads: DataFrame, skills: DataFrame) -> DataFrame:
     """Distinct ``(job_id, skill_id, skill_name)`` where a known skill is named in the description.
 
     A skill matches when its trimmed, lower-cased name occurs in the
     lower-cased description as a whole word (no letter or digit right before
-    or after).  Each task scans its descriptions once with an Aho-Corasick
-    automaton of the vocabulary.  The vocabulary is counted first and shipped
-    as broadcast variables of at most ``chunk_size`` names each, one scan per
-    chunk, so what is broadcast is always bounded.
+    or after).  Descriptions meet skills on the first word of the name, or its
+    first mark if it has no word, and the whole name is then looked for.
     """
-    vocab = skills.where(F.length(F.regexp_replace("skill_name", r"(?U)^\s+|\s+$", "")) >= 2).select(
-        F.col("skill_id").cast("bigint").alias("skill_id"), "skill_name"
-    )
-    docs = ads.where(F.col("job_id").isNotNull() & F.col("description").isNotNull()).select("job_id", "description")
-    total = vocab.count()
-    schema = "job_id bigint, skill_id bigint, skill_name string"
-    # Hash the vocabulary into chunks of about half the bound, so every chunk
-    # shipped to the tasks stays below it.
-    chunks = max(1, -(-total * 2 // chunk_size))
-    keyed = vocab.withColumn("_chunk", F.pmod(F.xxhash64("skill_id"), F.lit(chunks)))
-    results = []
-    for chunk in range(chunks):
-        rows = keyed.where(F.col("_chunk") == chunk).collect()
-        entries = [(r["skill_name"].strip().lower(), int(r["skill_id"]), r["skill_name"]) for r in rows]
-        if entries:
-            # A broadcast variable ships the chunk once per executor, not once per task.
-            shared = ads.sparkSession.sparkContext.broadcast(entries)
-            results.append(docs.mapInPandas(_find_skills(shared), schema))
-    if not results:
-        return ads.sparkSession.createDataFrame([], schema)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out.distinct()
+    name = F.lower(F.regexp_replace("skill_name", r"(?U)^\s+|\s+$", ""))
+    # The first word, as a name such as ".net" stands right after other marks in some texts.
+    keys = _lookup_keys(F.col("name"))
+    first_word = F.get(F.filter(keys, lambda k: k.rlike(LETTER_OR_DIGIT)), F.lit(0))
+    known = skills.select(F.col("skill_id").cast("bigint").alias("skill_id"), "skill_name", name.alias("name")).where(F.length("name") >= 2)
+    known = known.withColumn("key", F.coalesce(first_word, F.get(keys, F.lit(0)))).distinct()
+    docs = ads.where(F.col("job_id").isNotNull() & F.col("description").isNotNull()).select("job_id", F.lower("description").alias("text")).distinct()
+    # Only ids and keys take part in the first join; each text is then read once beside its candidates.
+    candidates = docs.select("job_id", F.explode(F.array_distinct(_lookup_keys(F.col("text")))).alias("key")).join(known, "key")
+    whole = F.concat(F.lit(f"(?<!{LETTER_OR_DIGIT})"), F.lit(r"\Q"), "name", F.lit(r"\E"), F.lit(f"(?!{LETTER_OR_DIGIT})"))
+    found = candidates.join(docs, "job_id").where(F.contains("text", "name")).where(F.regexp_like("text", whole))
+    return found.select("job_id", "skill_id", "skill_name").distinct()
 
 
 def repost_chains(ads: DataFrame, threshold: float = 0.8) -> DataFrame:

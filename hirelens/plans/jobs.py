@@ -23,11 +23,13 @@ from hirelens.operators import (
     normalize,
     quality,
     reports,
+    search,
+    skill_cues,
     text_mining,
 )
 from hirelens.plans import pipelines
 from hirelens.schema import AD_CONTENT_COLUMNS, JOB_ADS
-from hirelens.session import fresh_dir, is_folder
+from hirelens.session import fresh_dir, is_folder, reliable_checkpoint
 from hirelens.sources import csv, raw, storage
 from hirelens.streaming import jobs as streams
 from hirelens.tables import JobTables, read_search_pages, read_table
@@ -183,6 +185,14 @@ def top_skills_per_saved_filter(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def saved_filter_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest ads not yet published that match each saved filter."""
+    found = normalize.normalize_all(_pages(spark, folder))
+    published = _ads(spark, folder).select("job_id").where("job_id is not null").distinct()
+    new = reliable_checkpoint(found.job_ads.join(published, "job_id", "left_anti"))
+    return dashboard.saved_filter_digest(read_table(spark, folder, "saved_filters"), new, found.skill_links)
+
+
 # Measures ----------------------------------------------------------------------------------------
 
 
@@ -540,6 +550,19 @@ def skills_from_descriptions(spark: SparkSession, folder: str) -> DataFrame:
     return text_mining.skills_from_descriptions(_ads(spark, folder), read_table(spark, folder, "skills"))
 
 
+def complete_skill_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Skills that ads ask for only in their text; hold-out precision and recall are printed."""
+    found = normalize.normalize_all(_pages(spark, folder))
+    links, precision, recall = skill_cues.complete_skill_links(found.job_ads, found.skill_links, read_table(spark, folder, "skills"), F.col("job_id") % 5 == 0)
+    print(f"complete_skill_links: hold-out precision {precision:.4f}, recall {recall:.4f}")
+    return links
+
+
+def search_published_ads(spark: SparkSession, folder: str) -> DataFrame:
+    """The published ads that match each active search term best."""
+    return search.search_ads(read_table(spark, folder, "search_terms"), _ads(spark, folder))
+
+
 def occupation_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Predict occupations of ads that lack one; the hold-out accuracy is logged and saved with the model."""
     base = fresh_dir(spark, "occupation-model")

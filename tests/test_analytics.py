@@ -1,6 +1,7 @@
 """Graph, text and model jobs checked against brute-force computations in plain Python."""
 
 import re
+import unicodedata
 from collections import defaultdict
 from itertools import combinations
 
@@ -8,8 +9,8 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.operators import classifier, graph, market, text_mining
-from hirelens.tables import read_table
+from hirelens.operators import classifier, graph, market, normalize, skill_cues, text_mining
+from hirelens.tables import read_search_pages, read_table
 
 
 @pytest.fixture(scope="module")
@@ -141,12 +142,24 @@ def test_skills_from_descriptions_brute_force(spark, folder):
     assert set(rows) == expected
 
 
-def test_skills_from_descriptions_in_small_chunks(spark, folder):
-    ads = read_table(spark, folder, "job_ads")
-    skills = read_table(spark, folder, "skills")
-    whole = text_mining.skills_from_descriptions(ads, skills)
-    chunked = text_mining.skills_from_descriptions(ads, skills, chunk_size=100)
-    assert whole.exceptAll(chunked).count() == 0 and chunked.exceptAll(whole).count() == 0
+def test_skills_from_descriptions_with_marks(spark):
+    # Made-up names that begin, end or consist of marks, or hold the pattern language's own quotes.
+    names = ["C++", ".NET", "++", "\tGo\u00a0", "C", r"a\E.b", "Node.js", "R&D", "  "]
+    skills = spark.createDataFrame(list(enumerate(names)), "skill_id int, skill_name string")
+    texts = ["Vi kan c++ och ASP.NET", "node.js/.net", "go, R&D", "++ är bra", r"A\e.B eller node-js", "Gott om c", None, ""]
+    ads = spark.createDataFrame(list(enumerate(texts)), "job_id bigint, description string")
+    got = {(r.job_id, r.skill_id) for r in text_mining.skills_from_descriptions(ads, skills).collect()}
+    assert got == {(0, 0), (1, 1), (1, 6), (2, 3), (2, 7), (3, 2), (4, 5)}
+
+
+def test_completed_links_are_new_and_right(spark, folder):
+    found = normalize.normalize_all(read_search_pages(spark, folder))
+    links, precision, recall = skill_cues.complete_skill_links(found.job_ads, found.skill_links, read_table(spark, folder, "skills"), F.col("job_id") % 5 == 0)
+    assert precision >= 0.9 and recall >= 0.9
+    key = lambda r: (r.job_id, unicodedata.normalize("NFC", r.skill_name).strip().lower(), r.skill_type)
+    new = [key(r) for r in links.collect()]
+    assert new and len(new) == len(set(new))
+    assert not set(new) & {key(r) for r in found.skill_links.collect()}
 
 
 def test_occupation_classifier_holdout(spark, folder):
