@@ -18,13 +18,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm.rows import map_rows
+from hirelens.session import BROADCAST_ROW_LIMIT, reliable_checkpoint
 
 DICTIONARY_MAGIC = 0x184D2A5D
 # An empty skippable frame.  Spark's text writer ends each record with it, and readers pass over it.
 SEPARATOR = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
 DICTIONARY_BYTES = 64 << 10
 SAMPLE_BYTES = 4 << 20
-ARCHIVE_BYTES = 32 << 20
 LEVEL = 3
 DATE = "1970-01-01T00:00:00Z"
 
@@ -139,13 +139,14 @@ def write_archives(pages: DataFrame, path: str, least_bytes: int = 0, archives:
 
     A null ``html`` is an empty payload.  Page ids must be unique and not null.
     Spark's own writer commits the files, so a task that is run again leaves no
-    partial archive.  ``archives`` sets their number, by default one for each
-    partition of the joined pages.
+    partial archive.  ``archives`` sets their number; by default Spark sizes them
+    as it does shuffle partitions.
     """
-    revisits = find_revisits(pages, least_bytes)
+    revisits = reliable_checkpoint(find_revisits(pages, least_bytes))
+    # Pages are then dealt to archives without being sorted for the join.
+    revisits = F.broadcast(revisits) if revisits.count() <= BROADCAST_ROW_LIMIT else revisits
     rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
-    if archives:
-        rows = rows.repartition(archives, "page_id")
+    rows = rows.repartition(archives, "page_id") if archives else rows.repartition("page_id")
 
     def start():
         def records(rows: Iterable[tuple]) -> Iterator[bytes]:
