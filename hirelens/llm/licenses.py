@@ -4,7 +4,8 @@ An exact set-similarity join finds every block of a document, as long as the
 template, that holds at least a given share of the template's distinct words.
 Template words are ordered by how often all documents have them; a block can
 only reach the share if it holds one of the template's rarest words, so only
-documents with such a word are looked at further.
+documents with such a word are looked at further.  Licenses share most of their
+wording, so a block must also hold the words that name the template's license.
 """
 
 from __future__ import annotations
@@ -24,29 +25,43 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-# Wordings whose blocks are found by containment.
+# Wordings and passages whose blocks are found by containment, each with its label and a pattern for what tells its
+# license from others.  The pattern is held against the block's template words, with "|" wherever other words stand between.
 TEMPLATES = {
-    "released under the mit license": "mit",
-    "licensed under the apache license version 2 0": "apache-2",
-    "licensed under cc by nc 4 0": "cc-by-nc",
-    "licensed under the creative commons attribution noncommercial license": "cc-by-nc",
-    "this work is licensed under the gnu general public license version 3": "gpl-3",
-    "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "released under the mit license": ("mit", r"\bmit\b"),
+    "released under the bsd license": ("bsd", r"\bbsd\b"),
+    "licensed under the apache license version 2 0": ("apache-2", r"\bapache license (version )?2\b"),
+    "licensed under cc by 4 0": ("cc-by", r"\bcc by 4\b"),
+    "licensed under cc by sa 4 0": ("cc-by-sa", r"\bcc by sa\b"),
+    "licensed under cc by nc 4 0": ("cc-by-nc", r"\bcc by nc\b"),
+    "licensed under the creative commons attribution noncommercial license": ("cc-by-nc", r"\bnoncommercial\b"),
+    "this work is licensed under the gnu general public license version 2": ("gpl-2", r"\bgnu general public license (version )?2\b"),
+    "this work is licensed under the gnu general public license version 3": ("gpl-3", r"\bgnu general public license (version )?3\b"),
+    "redistribution and use in source and binary forms with or without modification are permitted": ("bsd", ""),
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": ("mit", r"\bperson obtaining\b"),
+    "you may not use this file except in compliance with the license you may obtain a copy of the license at "
+    "http www apache org licenses license 2 0": ("apache-2", r"\bapache org licenses license 2\b"),
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+    "the free software foundation either version 2 of the license or at your option any later version": ("gpl-2", r"\bgnu general public license\b.*\bversion 2\b"),
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by "
+    "the free software foundation either version 3 of the license or at your option any later version": ("gpl-3", r"\bgnu general public license\b.*\bversion 3\b"),
+    "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer": ("bsd", ""),
+    "to deal in the software without restriction including without limitation the rights to use copy modify merge "
+    "publish distribute sublicense and or sell copies of the software": ("mit", ""),
 }
 CONTAINMENT = 0.8
 
 
-def template_words(spark: SparkSession, phrases: dict[str, str], templates: dict[str, str], containment: float) -> DataFrame:
-    """One row per distinct template word: ``template``, ``label``, ``exact``, ``n`` words, ``least`` distinct words to find, ``word``."""
+def template_words(spark: SparkSession, phrases: dict[str, str], templates: dict[str, tuple[str, str]], containment: float) -> DataFrame:
+    """One row per distinct template word: ``template``, ``label``, ``names`` (a pattern), ``exact``, ``n`` words, ``least`` distinct words to find, ``word``."""
     rows = []
-    for exact, listed in ((True, phrases), (False, templates)):
-        for text, label in listed.items():
+    for exact, listed in ((True, {text: (label, "") for text, label in phrases.items()}), (False, templates)):
+        for text, (label, names) in listed.items():
             own = text.split()
             distinct = sorted(set(own))
             least = len(distinct) if exact else max(1, math.ceil(containment * len(distinct) - 1e-9))
-            rows += [(text, label, exact, len(own), len(distinct), least, word) for word in distinct]
-    return spark.createDataFrame(rows, "template string, label string, exact boolean, n int, n_distinct int, least int, word string")
+            rows += [(text, label, names, exact, len(own), len(distinct), least, word) for word in distinct]
+    return spark.createDataFrame(rows, "template string, label string, names string, exact boolean, n int, n_distinct int, least int, word string")
 
 
 def rarest_words(docs: DataFrame, wanted: DataFrame) -> list[str]:
@@ -64,10 +79,11 @@ def rarest_words(docs: DataFrame, wanted: DataFrame) -> list[str]:
     return [r["word"] for r in ranked.where(F.col("rank") <= F.col("n_distinct") - F.col("least") + 1).select("word").distinct().collect()]
 
 
-def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, str] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
+def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates: dict[str, tuple[str, str]] = TEMPLATES, containment: float = CONTAINMENT) -> DataFrame:
     """Matching blocks: ``doc_id``, ``label``, ``exact``, ``start`` (in words, from 0), ``n`` and ``score``, the share of words found.
 
-    ``phrases`` match exactly, word for word; ``templates`` by ``containment``.
+    ``phrases`` match exactly, word for word; ``templates`` by ``containment``
+    and the pattern beside their label.
     Null and empty texts have no blocks.  Document ids must be unique.
     """
     wanted = template_words(docs.sparkSession, phrases, templates, containment)
@@ -82,6 +98,8 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
     tokens = reliable_checkpoint(placed.join(F.broadcast(wanted), "word").withColumn("rare", F.col("word").isin(rare)))
 
     block = Window.partitionBy("doc_id", "template", "exact").orderBy("pos")
+    follows = F.coalesce(F.col("pos") == F.lag("pos").over(block) + 1, F.lit(False))
+    tokens = tokens.withColumn("piece", F.when(follows, F.col("word")).otherwise(F.concat(F.lit("| "), "word")))
     ahead = {n: block.rangeBetween(0, n - 1) for n in sorted({len(t.split()) for t in [*phrases, *templates]})}
 
     def over(value):
@@ -91,11 +109,13 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
         return chosen
 
     blocks = tokens.select(
-        "doc_id", "template", "label", "exact", "n", "n_distinct", "least", F.col("pos").alias("start"),
-        over(F.collect_list("word")).alias("found"), over(F.max("rare")).alias("has_rare"),
+        "doc_id", "template", "label", "names", "exact", "n", "n_distinct", "least", F.col("pos").alias("start"),
+        over(F.collect_list("piece")).alias("pieces"), over(F.max("rare")).alias("has_rare"),
     ).where("has_rare")
-    share = F.size(F.array_distinct("found"))
-    matched = blocks.where((share >= F.col("least")) & (~F.col("exact") | (F.array_join("found", " ") == F.col("template"))))
+    share = F.size(F.array_distinct(F.transform("pieces", lambda piece: F.ltrim(piece, F.lit("| ")))))
+    held = F.array_join("pieces", " ")
+    named = F.when(F.col("exact"), F.ltrim(held, F.lit("| ")) == F.col("template")).otherwise(F.rlike(held, F.col("names")))
+    matched = blocks.where((share >= F.col("least")) & named)
     return matched.select("doc_id", "label", "exact", "start", "n", (share / F.col("n_distinct")).alias("score"))
 
 
