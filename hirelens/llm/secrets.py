@@ -63,22 +63,23 @@ def find_secrets(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     """
     strong = reliable_checkpoint(_spans(docs, STRONG))
     weak = _spans(docs, WEAK, needs=STRONG["access"][0])
-    # Candidates that are part of a strong span are reported already.
-    cell = (F.col("start") / scope).cast("bigint")
-    around = F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell")
+    # Spans near each other share a cell if one of them is listed under all cells within its scope.
+    width = max(scope, 1)
+    cells = lambda least, most: F.explode(F.sequence(F.floor(least / width), F.floor(most / width))).alias("cell")
     access, secret = KINDS.index("access"), [KINDS.index("assign"), KINDS.index("hex"), KINDS.index("key")]
     parts = strong.unionByName(weak.where(F.col("kind") == KINDS.index("key")))
-    parts = parts.select("doc_id", F.col("kind").alias("part"), F.col("start").alias("part_start"), F.col("end").alias("part_end"), around)
+    parts = parts.select("doc_id", F.col("kind").alias("part"), F.col("start").alias("part_start"), F.col("end").alias("part_end"), cells(F.col("start"), F.col("end")))
     near = (F.col("part_start") < F.col("end") + scope) & (F.col("part_end") > F.col("start") - scope)
     linked = (
-        weak.withColumn("cell", cell)
+        weak.select("*", cells(F.col("start") - scope, F.col("end") + scope))
         .join(parts, ["doc_id", "cell"])
         .where(near)
         .groupBy("doc_id", "kind", "start", "end")
         .agg(
             F.max(F.col("part") == access).alias("with_access"),
             F.max(F.col("part").isin(secret)).alias("with_secret"),
-            F.max((F.col("part") != F.col("kind")) & (F.col("part_start") < F.col("end")) & (F.col("part_end") > F.col("start")) & (F.col("part") != KINDS.index("key"))).alias("inside"),
+            # Candidates that a strong span covers whole are reported already.
+            F.max((F.col("part") < len(STRONG)) & (F.col("part_start") <= F.col("start")) & (F.col("part_end") >= F.col("end"))).alias("inside"),
         )
         .where("with_access and not inside")
         .where((F.col("kind") == KINDS.index("key")) | F.col("with_secret"))
