@@ -10,6 +10,7 @@ document tree.  The maximum flow's cut is the cheapest labelling.
 from __future__ import annotations
 
 import re
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
@@ -33,6 +34,8 @@ MARKS = frozenset(
     "share sharing sidebar social sponsor sponsored subscribe toolbar".split()
 )
 NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# After these words a name says what its container has or lacks, not what it is: "has-sidebar".
+ABOUT = frozenset("has no with without".split())
 
 # Weights of the classifier: positive speaks for content.
 BIAS, IN_CONTENT, IN_BOILERPLATE, MARKED, LINKED, PER_WORD, MOST_WORDS = -0.5, 6.0, -14.0, -14.0, -3.0, 0.1, 25
@@ -41,19 +44,30 @@ SMOOTHNESS = 1.5
 
 @dataclass
 class Block:
-    """A block's text, the elements around it (outermost first), and how much of the text is links."""
+    """A block's text, the elements around it and those of them that are marked (outermost first), and its weight."""
 
     text: str
     path: tuple[int, ...]
+    marks: tuple[int, ...]
     weight: float
 
 
+def _names(value: str) -> Iterator[str]:
+    """The words in a class, id or role value that say what its element is."""
+    for name in value.split():
+        for word in NAME.findall(name):
+            if word.lower() in ABOUT:
+                break
+            yield word.lower()
+
+
 class BlockParser(HTMLParser):
     """Splits a page into text blocks, with the open elements at each."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, float, bool]] = []  # name, number, weight so far, hidden
+        self.open: list[tuple[str, int, float, bool, tuple[int, ...]]] = []  # name, number, weight so far, hidden, marked elements
+        self.heads: list[tuple[str, tuple[int, ...]]] = []  # article, main and h1 elements outside boilerplate elements, with the marked ones around them
         self.blocks: list[Block] = []
         self.parts: list[str] = []
         self.linked = self.count = 0
@@ -64,7 +78,7 @@ class BlockParser(HTMLParser):
             own = self.open[-1][2] if self.open else 0.0
             words = min(len(text.split()), MOST_WORDS)
             weight = BIAS + own + PER_WORD * words + LINKED * min(1.0, self.linked / len(text))
-            self.blocks.append(Block(text, tuple(e[1] for e in self.open if e[0] in BLOCK), weight))
+            self.blocks.append(Block(text, tuple(e[1] for e in self.open if e[0] in BLOCK), self.open[-1][4] if self.open else (), weight))
         self.parts, self.linked = [], 0
 
     def _close(self, at: int) -> None:
@@ -84,17 +98,20 @@ class BlockParser(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        _, _, weight, hidden = self.open[-1] if self.open else ("", 0, 0.0, False)
-        names = {x.lower() for key, value in attrs if key in ("class", "id", "role") and value for x in NAME.findall(value)}
+        _, _, weight, hidden, marks = self.open[-1] if self.open else ("", 0, 0.0, False, ())
+        names = {x for key, value in attrs if key in ("class", "id", "role") and value for x in _names(value)}
         in_content = any(e[0] in CONTENT for e in self.open)
         if tag in CONTENT and not in_content:
             weight += IN_CONTENT
         if tag in BOILERPLATE:
             weight += IN_BOILERPLATE
-        if names & MARKS and tag not in ("html", "body", "article", "main"):
-            weight += MARKED
         self.count += 1
-        self.open.append((tag, self.count, weight, hidden or tag in UNSEEN or any(key == "hidden" for key, _ in attrs)))
+        if names & MARKS and tag not in ("html", "body", "article", "main"):
+            marks = *marks, self.count
+        hidden = hidden or tag in UNSEEN or any(key == "hidden" for key, _ in attrs)
+        if (tag in CONTENT or tag == "h1") and not hidden and not any(e[0] in BOILERPLATE for e in self.open):
+            self.heads.append((tag, marks))
+        self.open.append((tag, self.count, weight, hidden, marks))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -117,6 +134,35 @@ class BlockParser(HTMLParser):
     def close(self) -> None:
         super().close()
         self._flush()
+        wrappers = self._wrappers()
+        for block in self.blocks:
+            block.weight += MARKED * sum(mark not in wrappers for mark in block.marks)
+
+    def _wrappers(self) -> set[int]:
+        """Marked elements around the page's content, whose marks say nothing about what is inside.
+
+        Such an element holds an article or main element or most of the text,
+        and no other place on the page holds the content: there is no article or
+        main element elsewhere, and no top heading unless this one has its own.
+        """
+        sizes: Counter[int] = Counter()
+        for block in self.blocks:
+            for mark in block.marks:
+                sizes[mark] += len(block.text)
+        inside: dict[int, set[str]] = defaultdict(set)
+        for tag, marks in self.heads:
+            for mark in marks:
+                inside[mark].add(tag)
+        most = sum(len(b.text) for b in self.blocks) / 2
+        wrappers: set[int] = set()
+        elsewhere = {tag for tag, marks in self.heads if not marks}
+        for mark in sorted(sizes, key=lambda m: (-sizes[m], m)):
+            if elsewhere & CONTENT:
+                break
+            if (inside[mark] & CONTENT or sizes[mark] > most) and "h1" not in elsewhere - inside[mark]:
+                wrappers.add(mark)
+                elsewhere = {tag for tag, marks in self.heads if wrappers.issuperset(marks)}
+        return wrappers
 
 
 def tree_distance(a: tuple[int, ...], b: tuple[int, ...]) -> int:
