@@ -19,8 +19,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any learned language (null texts and texts without letters)."""
-    found = language.predict_languages(docs, language.learn_profiles(docs))
+    """Drop documents without text in any language: null texts and texts without letters.
+
+    Where no document names its language, none can be learned, and every text with letters stays.
+    """
+    profiles = language.learn_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.predict_languages(docs, profiles)
     return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
 
 
