@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirelens.llm import bpe, decontaminate, language, licenses, main_text, quality, secrets, simhash, token_files, warc
+from hirelens.llm import bpe, caps, decontaminate, language, licenses, main_text, quality, secrets, simhash, token_files, warc, whitening
 from hirelens.session import fresh_dir
 from hirelens.tables import read_table
 
@@ -92,3 +92,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     texts = main_text.extract_main_text(read_table(spark, folder, "pages"))
     return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def vector_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Per embedding its number of near duplicates and whether it stays as the first of its group."""
+    return caps.link_vectors(read_table(spark, folder, "embeddings"), cosine=0.9).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its four strongest principal components, at unit variance."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=4, steps=256)

@@ -24,7 +24,9 @@ from hirelens.llm.rows import map_rows
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-CACHE_PIECES = 600_000
+# Encoded pieces that a worker process keeps; a piece takes about this much beside its letters and ids.
+CACHE_BYTES = 64 << 20
+PIECE_BYTES = 150
 
 # How byte-level vocabularies split text into pieces that are encoded one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
@@ -41,8 +43,15 @@ class PieceEncoder:
         self.pieces = regex.compile(PIECES)
         self.ends = {p: self._encode_whole(p) for p in ",."}
         self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
+        self._forget()
+
+    def _forget(self) -> None:
         self.cache: dict[str, bytes] = {"\n": self._encode_whole("\n")}
-        self.older: dict[str, bytes] = {}
+        self.cached_bytes = 0
+
+    def _keep(self, piece: str, ids: bytes) -> None:
+        self.cache[piece] = ids
+        self.cached_bytes += PIECE_BYTES + len(piece) + len(ids)
 
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -51,9 +60,8 @@ class PieceEncoder:
         """Token ids as little-endian unsigned 32-bit integers."""
         if any(s in text for s in self.special):
             return self._encode_whole(text)
-        if len(self.cache) > CACHE_PIECES:
-            # Pieces that are still in use come back from the older half.
-            self.older, self.cache = self.cache, {"\n": self.cache["\n"]}
+        if self.cached_bytes > CACHE_BYTES:
+            self._forget()  # frequent pieces are soon back
         # Where single spaces and line breaks part the words, no piece crosses them, and a plain split does.
         found = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         new = set(found).difference(self.cache)
@@ -65,30 +73,27 @@ class PieceEncoder:
         return b"".join(map(self.cache.__getitem__, found))
 
     def _learn(self, new: Iterable[str]) -> None:
-        """Keep the ids of pieces that are not in the cache, from its older half or else encoded in one call."""
-        cache, older = self.cache, self.older
+        """Keep the ids of pieces that are not in the cache, words encoded in one call."""
         words, ended = [], []
         for piece in new:
-            if piece in older:
-                cache[piece] = older[piece]
-            elif not piece.strip():
-                cache[piece] = self._encode_whole(piece)
+            if not piece.strip():
+                self._keep(piece, self._encode_whole(piece))
             elif piece[-1] in self.ends and piece[-2:-1].isalpha():
                 # A full stop or comma after a letter is encoded apart from the word before it.
                 ended.append(piece)
             else:
                 words.append(piece)
         if ended:
-            self._learn({p[:-1] for p in ended}.difference(cache, words))
+            self._learn({p[:-1] for p in ended}.difference(self.cache, words))
         if words:
             # This call leaves out the places of tokens in the text, which nothing here needs.
             ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
             data, start = ids.tobytes(), 0
             for word, end in zip(words, [*(4 * np.flatnonzero(ids == self.line_break)).tolist(), len(data)]):
-                cache[word] = data[start:end]
+                self._keep(word, data[start:end])
                 start = end + 4
         for piece in ended:
-            cache[piece] = cache[piece[:-1]] + self.ends[piece[-1]]
+            self._keep(piece, self.cache[piece[:-1]] + self.ends[piece[-1]])
 
 
 @lru_cache(maxsize=1)
