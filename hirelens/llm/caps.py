@@ -37,6 +37,8 @@ CROWD = 32
 # Angles this close to a limit are settled by comparing the vectors themselves.
 MARGIN = 1e-7
 DECODED_ROWS = 512
+# Products that are added up at once, which bounds memory however many words a block has.
+SUMS = 1 << 20
 
 
 @dataclass
@@ -93,9 +95,13 @@ class CapCode:
         most = np.cumsum([np.zeros(len(x)), *(p.max(1) for p in parts[:0:-1])], axis=0)[::-1]
         row, cap, total = np.arange(len(x)), np.zeros(len(x), np.int64), np.zeros(len(x))
         for part, rest in zip(parts, most):
-            sums = total[:, None] + part[row]
-            own, word = np.nonzero(sums >= (self.reach - rest)[row][:, None])
-            row, cap, total = row[own], cap[own] * part.shape[1] + word, sums[own, word]
+            found, step = [], max(1, SUMS // part.shape[1])
+            for at in range(0, max(len(row), 1), step):
+                now = row[at : at + step]
+                sums = total[at : at + step, None] + part[now]
+                own, word = np.nonzero(sums >= (self.reach - rest)[now][:, None])
+                found.append((now[own], cap[at : at + step][own] * part.shape[1] + word, sums[own, word]))
+            row, cap, total = map(np.concatenate, zip(*found))
         return row + first, cap
 
 
