@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from hirelens.functions.filters import JobFilter
 from hirelens.operators import (
     classifier,
+    cleaning,
+    cube,
     dashboard,
     graph,
     history,
@@ -25,12 +27,15 @@ from hirelens.operators import (
     reports,
     search,
     skill_cues,
+    summaries,
     text_mining,
+    timeline,
 )
-from hirelens.plans import pipelines
+from hirelens.plans import pipelines, skill_ids
 from hirelens.schema import AD_CONTENT_COLUMNS, JOB_ADS
 from hirelens.session import fresh_dir, is_folder, reliable_checkpoint
-from hirelens.sources import csv, raw, storage
+from hirelens.sources import csv, raw, release, storage
+from hirelens.streaming import closings
 from hirelens.streaming import jobs as streams
 from hirelens.tables import JobTables, read_search_pages, read_table
 
@@ -468,6 +473,17 @@ def merge_skill_variants(spark: SparkSession, folder: str, output: str | None =
     return pipelines.merge_skill_variants(spark, _links(spark, folder), output or fresh_dir(spark, "merged-skills"))
 
 
+def clean_published_ads(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Republish the ads with one row per ad, one spelling per name and missing regions filled in."""
+    base = output or fresh_dir(spark, "clean-ads")
+    return release.publish_if_changed(spark, base, {"job_ads": cleaning.clean_published_ads(_ads(spark, folder))}).tables["job_ads"]
+
+
+def keep_skill_ids(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Give skills that first appear in the raw responses lasting ids; returns the grown skills table."""
+    return skill_ids.keep_skill_ids(spark, _pages(spark, folder), read_table(spark, folder, "skills"), output or fresh_dir(spark, "skill-ids"))
+
+
 def write_processed_csv(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Export the three published tables as CSV; returns rows written per table."""
     return csv.write_tables_csv(spark, JobTables.load(spark, folder).as_dict(), output or fresh_dir(spark, "csv"))
@@ -519,6 +535,13 @@ def stream_skill_mentions_by_day(spark: SparkSession, folder: str) -> DataFrame:
     return streams.current_mentions(spark, f"{base}/out")
 
 
+def track_closed_ads(spark: SparkSession, folder: str, days: int = 7) -> DataFrame:
+    """Run the stream that finds ads which no search returns any more, over every landed response; return all closings."""
+    base = fresh_dir(spark, "stream-closings")
+    closings.start_closings_stream(_pages_stream(spark, folder), f"{base}/out", f"{base}/checkpoint", days).wait()
+    return closings.current_closings(spark, f"{base}/out")
+
+
 # Skill graph -------------------------------------------------------------------------------------
 
 
@@ -605,3 +628,28 @@ def occupation_mismatch(spark: SparkSession, folder: str) -> DataFrame:
 def ad_time_open(spark: SparkSession, folder: str) -> DataFrame:
     """Per occupation, days between an ad's first and last fetch."""
     return history.ad_time_open(_pages(spark, folder))
+
+
+# The market over time ----------------------------------------------------------------------------
+
+
+def open_ads_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Ads open for applications on every day, per occupation."""
+    return timeline.open_ads_by_day(_ads(spark, folder))
+
+
+def demand_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks in which an occupation's number of new ads changed lastingly, and by how much."""
+    return timeline.demand_shifts(normalize.dedup_ads(_pages(spark, folder)))
+
+
+def market_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Ads and employers for every combination of place, occupation and employment type, with all subtotals."""
+    return cube.market_cube(_ads(spark, folder))
+
+
+def rolling_market_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts per region for the four weeks up to each day, from daily summaries that are written first."""
+    path = fresh_dir(spark, "daily-summaries")
+    summaries.daily_summaries(_ads(spark, folder), _links(spark, folder)).write.parquet(path)
+    return summaries.rolling_market_kpis(spark.read.parquet(path))

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.functions.filters import JobFilter
-from hirelens.operators import dashboard, merge, normalize, quality
+from hirelens.operators import dashboard, merge, normalize, quality, reports
 from hirelens.schema import AD_COLUMNS
 from hirelens.session import reliable_checkpoint
-from hirelens.sources import raw, release
+from hirelens.sources import ingest, jdbc, raw, release, storage
 
 
 def normalize_search_pages(spark: SparkSession, pages: DataFrame, base: str) -> DataFrame:
@@ -92,3 +92,46 @@ def raw_files_to_dashboard(spark: SparkSession, raw_folder: str, base: str, job_
         return spark.createDataFrame([], "panel string, label string, n bigint")
     tables = release.read_release(spark, base, ["job_ads", "job_ad_skills"])
     return dashboard.dash_bundle(tables["job_ads"], tables["job_ad_skills"], job_filter).stacked()
+
+
+REPORTS = {
+    "top_skills": reports.top_skills,
+    "jobs_by_city": reports.jobs_by_city,
+    "jobs_by_employer": reports.jobs_by_employer,
+    "jobs_by_occupation": reports.jobs_by_occupation,
+    "jobs_by_employment_type": reports.jobs_by_employment_type,
+    "skill_group_demand": reports.skill_group_demand,
+}
+LINK_REPORTS = ["top_skills", "skill_group_demand"]
+
+
+def search_to_reports(
+    spark: SparkSession, terms: DataFrame, service: str, base: str, url: str, fetched_at: str, properties: dict[str, str] | None = None, **options: str
+) -> DataFrame:
+    """Search for all active terms, build and publish the tables, load the database and return its reports.
+
+    Responses are landed below ``<base>/landing``, the tables published under
+    ``<base>/processed`` and loaded into the database at ``url``, from which the
+    reports are computed: ``report``, ``label``, ``job_count``.  Any failing step raises.
+    Without any ad nothing is published or loaded and the result is empty.
+    ``options`` go to the ``job_search`` source.
+    """
+    found = ingest.fetch_pages(spark, terms, service, f"{base.rstrip('/')}/landing", fetched_at, **options)
+    # One response per term again, with its ads in the order of the search; its length is the term's limit at most.
+    hits = F.sort_array(F.collect_list(F.struct("hit_rank", "hit")))["hit"]
+    stamp = F.lit(fetched_at).cast("timestamp_ntz")
+    source = F.concat(F.lit("job_ads_"), raw.term_slug(F.col("term")), F.lit("_"), raw.run_stamp(stamp), F.lit(".json"))
+    responses = found.groupBy("term_id").agg(hits.alias("hits")).join(terms.select("term_id", "term"), "term_id")
+    pages = responses.select(F.col("term_id").alias("page_id"), source.alias("source"), "term", stamp.alias("fetched_at"), stamp.alias("landed_at"), "hits")
+    if normalize_search_pages(spark, pages, f"{base.rstrip('/')}/tables").isEmpty():
+        return spark.createDataFrame([], "report string, label string, job_count bigint")
+    tables = release.read_release(spark, f"{base.rstrip('/')}/tables", storage.PUBLISHED_TABLES)
+    storage.write_published(tables, base)
+    jdbc.load_tables_jdbc(spark, tables, url, properties)
+    ads, links = (spark.read.jdbc(url, name, properties=dict(properties or {})) for name in ("job_ads", "job_ad_skills"))
+    rows = None
+    for name, report in REPORTS.items():
+        counts = report(links if name in LINK_REPORTS else ads)
+        own = counts.select(F.lit(name).alias("report"), F.col(counts.columns[0]).alias("label"), F.col("job_count").cast("bigint").alias("job_count"))
+        rows = own if rows is None else rows.unionByName(own)
+    return rows

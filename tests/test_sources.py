@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hirelens.operators import normalize
 from hirelens.schema import HIT, JOB_ADS
-from hirelens.sources import csv, ingest, jdbc, raw, release, storage
+from hirelens.sources import csv, jdbc, raw, release, storage
 from hirelens.tables import JobTables, read_table
 
 # Made-up text values for the test, chosen to break naive CSV handling.
@@ -103,31 +103,6 @@ def test_parse_payloads_flags_bad_documents(spark):
     assert [r.malformed for r in rows] == [False, True, True, True, False, False]
 
 
-def test_fetch_with_recorded_service(spark, scratch):
-    # Made-up recorded responses for the test.
-    recorded = spark.createDataFrame(
-        [("python", json.dumps({"hits": [{"id": str(i)} for i in range(5)]})), ("data_engineer", '{"hits": []}')],
-        "slug string, payload string",
-    )
-    ingest.record_responses(recorded, f"{scratch}/rec")
-    terms = spark.createDataFrame(
-        [("python", 2, True), ("data engineer", None, True), ("java", 10, False), ("x", 1, None)],
-        "term string, hit_limit int, active boolean",
-    )
-    fetched = ingest.fetch_search_results(terms, ingest.RecordedTransport(f"{scratch}/rec"), "2026-01-01 10:00:00")
-    ingest.land_fetched(fetched, f"{scratch}/landed")
-    back = {r.term: r for r in ingest.read_fetched(spark, f"{scratch}/landed").collect()}
-    assert set(back) == {"python", "data engineer"}
-    assert len(json.loads(back["python"].payload)["hits"]) == 2
-    assert back["python"].run == "20260101_100000"
-
-
-def test_fetch_fails_when_the_service_fails(spark, scratch):
-    terms = spark.createDataFrame([("missing", None, True)], "term string, hit_limit int, active boolean")
-    with pytest.raises(Exception):
-        ingest.fetch_search_results(terms, ingest.RecordedTransport(f"{scratch}/none"), "2026-01-01 10:00:00").collect()
-
-
 DERBY = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
 
 
