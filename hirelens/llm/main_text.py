@@ -24,7 +24,9 @@ BLOCK = frozenset(
     "address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
-UNSEEN = frozenset("button datalist form head iframe math noscript object script select style svg template textarea title".split())
+UNSEEN = frozenset("annotation annotation-xml button datalist head iframe label legend noscript object script select style svg template textarea title".split())
+# Any other element ends a head whose end tag is left out.
+IN_HEAD = frozenset("base head html link meta noscript script style template title".split())
 BOILERPLATE = frozenset("aside dialog footer header menu nav".split())
 CONTENT = frozenset("article main".split())
 # Words in class, id and role values that mark a container as boilerplate.
@@ -37,9 +39,10 @@ NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # After these words a name says what its container has or lacks, not what it is: "has-sidebar".
 ABOUT = frozenset("has no with without".split())
 
-# Weights of the classifier: positive speaks for content.
-BIAS, IN_CONTENT, IN_BOILERPLATE, MARKED, LINKED, PER_WORD, MOST_WORDS = -0.5, 6.0, -14.0, -14.0, -3.0, 0.1, 25
-SMOOTHNESS = 1.5
+# Weights of the classifier: positive speaks for content.  Elements and marks leave room for
+# doubt, so that blocks on both sides of one can outweigh what its own surroundings say.
+BIAS, IN_CONTENT, IN_BOILERPLATE, MARKED, LINKED, PER_WORD, MOST_WORDS = -0.5, 3.0, -5.0, -5.0, -3.0, 0.1, 25
+SMOOTHNESS = 6.0
 
 
 @dataclass
@@ -81,10 +84,18 @@ class BlockParser(HTMLParser):
             self.blocks.append(Block(text, tuple(e[1] for e in self.open if e[0] in BLOCK), self.open[-1][4] if self.open else (), weight))
         self.parts, self.linked = [], 0
 
+    def _end_head(self) -> None:
+        for at, (name, *_) in enumerate(self.open):
+            if name == "head":
+                self._close(at)
+                return
+
     def _close(self, at: int) -> None:
         del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag in BLOCK:
             self._flush()
             for sibling in ("p", tag) if tag in ("li", "td", "th", "tr", "dt", "dd") else ("p",):
@@ -106,7 +117,8 @@ class BlockParser(HTMLParser):
         if tag in BOILERPLATE:
             weight += IN_BOILERPLATE
         self.count += 1
-        if names & MARKS and tag not in ("html", "body", "article", "main"):
+        # A form is boilerplate unless it is the frame of the whole page.
+        if (names & MARKS or tag == "form") and tag not in ("html", "body", "article", "main"):
             marks = *marks, self.count
         hidden = hidden or tag in UNSEEN or any(key == "hidden" for key, _ in attrs)
         if (tag in CONTENT or tag == "h1") and not hidden and not any(e[0] in BOILERPLATE for e in self.open):
@@ -125,6 +137,8 @@ class BlockParser(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._end_head()
         if self.open and self.open[-1][3]:
             return
         self.parts.append(data)
@@ -177,10 +191,10 @@ def label_blocks(blocks: list[Block]) -> list[bool]:
     last: dict[int, int] = {}
     for i, block in enumerate(blocks):
         if i:
-            edges[i - 1, i] = SMOOTHNESS / (1 + tree_distance(blocks[i - 1].path, block.path))
+            edges[i - 1, i] = SMOOTHNESS / 2 ** tree_distance(blocks[i - 1].path, block.path)
         parent = block.path[-2] if len(block.path) > 1 else 0
         if parent in last and last[parent] < i - 1:
-            edges[last[parent], i] = SMOOTHNESS / 3
+            edges[last[parent], i] = SMOOTHNESS / 8
         last[parent] = i
     return minimum_cut([b.weight for b in blocks], edges)
 
