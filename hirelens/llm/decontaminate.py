@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirelens.llm.rows import by_document
 from hirelens.llm.words import words
 from hirelens.session import BROADCAST_ROW_LIMIT, reliable_checkpoint
 
@@ -115,10 +116,14 @@ def contamination(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFr
     """Per document: ``n_words``, ``n_hit`` (words inside any occurrence), ``n_items`` and the sorted ``items``.
 
     A null text has no words.  A null item id marks words as hit but names no
-    item; items repeated under one id count once.  Document ids must be unique.
-    Without items, or with empty tables, nothing is hit.
+    item; items repeated under one id count once.  Repeated documents all stay,
+    each with the result of its own text.  Without items, or with empty tables, nothing is hit.
     """
     of_items = reliable_checkpoint(item_windows(items, window))
+    return by_document(docs, lambda own: _contamination(own, of_items))
+
+
+def _contamination(docs: DataFrame, of_items: DataFrame) -> DataFrame:
     occurrences, counts = find_windows(docs, of_items.select("own"))
     occurrences = reliable_checkpoint(occurrences)
     earlier = Window.partitionBy("doc_id").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)

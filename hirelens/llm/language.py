@@ -20,6 +20,8 @@ from hirelens.llm.rows import map_rows
 PROFILE_SIZE = 400
 SAMPLE_PER_LANGUAGE = 1000
 UNKNOWN = "und"
+# Long texts are counted in parts of this many letters, which bounds memory.
+PART_LETTERS = 1 << 20
 
 
 @lru_cache(maxsize=1)
@@ -29,16 +31,27 @@ def _is_letter() -> np.ndarray:
 
 def count_grams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams of one to three letters or word bounds, as integers, and how often each occurs."""
-    codes = np.frombuffer(text.lower().encode("utf-32-le"), "<u4").astype(np.int64)
+    codes = np.frombuffer(text.lower().encode("utf-32-le"), "<u4").astype(np.int32)
     codes[~_is_letter()[codes]] = 0
     codes = np.concatenate([[0], codes, [0]])
     codes = codes[np.concatenate([[True], (codes[1:] != 0) | (codes[:-1] != 0)])]
     if not codes.any():
         return np.empty(0, np.int64), np.empty(0, np.int64)
+    # Parts overlap by two letters, so that each n-gram begins in one of them; most texts are one part.
+    found = [_part_grams(codes[at : at + PART_LETTERS + 2].astype(np.int64)) for at in range(0, len(codes), PART_LETTERS)]
+    if len(found) == 1:
+        return found[0]
+    grams, place = np.unique(np.concatenate([f[0] for f in found]), return_inverse=True)
+    return grams, np.bincount(place, np.concatenate([f[1] for f in found])).astype(np.int64)
+
+
+def _part_grams(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """N-grams that begin among the first ``PART_LETTERS`` letters or bounds."""
     pairs = codes[:-1] << 21 | codes[1:]
-    grams = np.concatenate([codes[codes > 0], pairs, pairs[:-1] << 21 | codes[2:]])
+    single = codes[:PART_LETTERS]
+    grams = np.concatenate([single[single > 0], pairs[:PART_LETTERS], (pairs[:-1] << 21 | codes[2:])[:PART_LETTERS]])
     grams.sort()
-    at = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+    at = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.empty(0, np.int64)
     return grams[at], np.diff(np.append(at, len(grams)))
 
 

@@ -16,6 +16,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hirelens.llm.rows import by_document
 from hirelens.llm.words import lower_ascii, words
 from hirelens.session import BROADCAST_ROW_LIMIT, reliable_checkpoint
 
@@ -120,7 +121,14 @@ def find_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, templates:
 
 
 def license_labels(docs: DataFrame, **options) -> DataFrame:
-    """One row per document: exact places, the first and last, labels of exact phrases, all labels and the best score."""
+    """One row per document: exact places, the first and last, labels of exact phrases, all labels and the best score.
+
+    Repeated documents all stay, each with the result of its own text.
+    """
+    return by_document(docs, lambda own: _license_labels(own, **options))
+
+
+def _license_labels(docs: DataFrame, **options) -> DataFrame:
     found = find_licenses(docs, **options)
     exact = F.col("exact")
     per_doc = found.groupBy("doc_id").agg(

@@ -12,22 +12,29 @@ from hirelens.session import BROADCAST_ROW_LIMIT, reliable_checkpoint
 from hirelens.tables import read_table
 
 
+# Texts in a language without profile stay below this score, even if related to one that has a profile.
+LEAST_SCORE = 0.33
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` whose id is not among ``rejected``; texts are shuffled only if the rejected ids are many."""
     rejected = reliable_checkpoint(rejected.select("doc_id").distinct())
     return docs.join(F.broadcast(rejected) if rejected.count() <= BROADCAST_ROW_LIMIT else rejected, "doc_id", "left_anti").select(docs.columns)
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without text in any language: null texts and texts without letters.
+def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str, languages: list[str] | None = None, least_score: float = LEAST_SCORE) -> DataFrame:
+    """Keep documents in one of ``languages``; without a choice, in any language that documents are labelled with.
 
-    Where no document names its language, none can be learned, and every text with letters stays.
+    A text whose best language scores below ``least_score`` is in none of them.  Null texts and
+    texts without letters go too.  Where no document names its language, none can be
+    learned, and every text with letters stays.
     """
     profiles = language.learn_profiles(docs)
     if not profiles:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.predict_languages(docs, profiles)
-    return _without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
+    wanted = F.col("lang_pred").isin(sorted(languages or profiles)) & (F.col("score") >= least_score)
+    return _without(docs, found.where(~wanted))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -44,7 +51,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace secrets in the texts by a mark; no document goes."""
-    return secrets.redact(docs, secrets.find_secrets(docs))
+    return secrets.redact_secrets(docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirelens.llm import bpe, caps, decontaminate, language, licenses, main_text, quality, secrets, simhash, token_files, warc, whitening
+from hirelens.llm.rows import by_document
 from hirelens.session import fresh_dir
 from hirelens.tables import read_table
 
@@ -50,7 +51,10 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document its secrets: counts by kind and all spans as ``kind:start:end``."""
-    docs = read_table(spark, folder, "documents")
+    return by_document(read_table(spark, folder, "documents"), _listed_secrets)
+
+
+def _listed_secrets(docs: DataFrame) -> DataFrame:
     kind = F.element_at(F.array(*map(F.lit, secrets.KINDS)), F.col("kind") + 1)
     label = F.concat_ws(":", kind, F.col("start"), F.col("end"))
     base = F.col("kind") < len(secrets.STRONG)

@@ -118,7 +118,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4, seed:
     """
     marked = reliable_checkpoint(fingerprints(docs, shingle, seed))
     distinct = reliable_checkpoint(marked.groupBy("fp").agg(F.min("doc_id").alias("first_id")))
-    groups = connected_components(link_fingerprints(distinct.select("fp"), max_bits))
-    named = distinct.join(groups.select(F.col("node").alias("fp"), F.col("label").alias("component")), "fp", "left").withColumn("component", F.coalesce("component", "fp"))
-    smallest = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return marked.join(named.join(smallest, "component").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    # Linked by their first documents, so that a component's label is the answer.
+    links = link_fingerprints(distinct.select("fp"), max_bits)
+    for end in ("src", "dst"):
+        links = links.join(distinct.select(F.col("fp").alias(end), F.col("first_id").alias(f"{end}_id")), end)
+    groups = connected_components(links.select(F.col("src_id").alias("src"), F.col("dst_id").alias("dst")))
+    named = distinct.join(groups, distinct["first_id"] == groups["node"], "left").select("fp", F.coalesce("label", "first_id").alias("component_id"))
+    return marked.join(named, "fp").select("doc_id", "fp", "component_id")

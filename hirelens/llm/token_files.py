@@ -8,6 +8,7 @@ reader fetch one range of documents, or only the counts, without the rest.
 
 from __future__ import annotations
 
+import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -31,6 +32,9 @@ PIECE_BYTES = 150
 # How byte-level vocabularies split text into pieces that are encoded one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 
+# White space other than single spaces and line breaks between words.
+UNEVEN = re.compile(r"[^\S \n]|[ \n][ \n]|\A[ \n]|[ \n]\Z|\0")
+
 
 class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, asking it once for each distinct piece."""
@@ -49,9 +53,9 @@ class PieceEncoder:
         self.cache: dict[str, bytes] = {"\n": self._encode_whole("\n")}
         self.cached_bytes = 0
 
-    def _keep(self, piece: str, ids: bytes) -> None:
-        self.cache[piece] = ids
-        self.cached_bytes += PIECE_BYTES + len(piece) + len(ids)
+    def _keep(self, pieces: list[str], ids: list[bytes]) -> None:
+        self.cache.update(zip(pieces, ids))
+        self.cached_bytes += PIECE_BYTES * len(pieces) + sum(map(len, pieces)) + sum(map(len, ids))
 
     def _encode_whole(self, text: str) -> bytes:
         return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -62,38 +66,31 @@ class PieceEncoder:
             return self._encode_whole(text)
         if self.cached_bytes > CACHE_BYTES:
             self._forget()  # frequent pieces are soon back
-        # Where single spaces and line breaks part the words, no piece crosses them, and a plain split does.
-        found = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
-        new = set(found).difference(self.cache)
-        if "\0" in text or not all(p.removeprefix(" ").split() == [p.removeprefix(" ")] for p in new):
+        if text and not UNEVEN.search(text):
+            # Where single spaces and line breaks part the words, no piece crosses them, and a plain split does.
+            found = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
+        else:
             found = self.pieces.findall(text)
-            new = set(found).difference(self.cache)
-        if new:
+        if new := set(found).difference(self.cache):
             self._learn(new)
         return b"".join(map(self.cache.__getitem__, found))
 
-    def _learn(self, new: Iterable[str]) -> None:
+    def _learn(self, new: set[str]) -> None:
         """Keep the ids of pieces that are not in the cache, words encoded in one call."""
-        words, ended = [], []
-        for piece in new:
-            if not piece.strip():
-                self._keep(piece, self._encode_whole(piece))
-            elif piece[-1] in self.ends and piece[-2:-1].isalpha():
-                # A full stop or comma after a letter is encoded apart from the word before it.
-                ended.append(piece)
-            else:
-                words.append(piece)
-        if ended:
-            self._learn({p[:-1] for p in ended}.difference(self.cache, words))
+        if blank := [p for p in new if p.isspace()]:
+            self._keep(blank, list(map(self._encode_whole, blank)))
+            new.difference_update(blank)
+        # A full stop or comma after a letter is encoded apart from the word before it.
+        ended = [p for p in new if p[-1] in ",." and p[-2:-1].isalpha()]
+        new.difference_update(ended)
+        stems = [p[:-1] for p in ended]
+        words = list(new.union(stems).difference(self.cache))
         if words:
             # This call leaves out the places of tokens in the text, which nothing here needs.
             ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
-            data, start = ids.tobytes(), 0
-            for word, end in zip(words, [*(4 * np.flatnonzero(ids == self.line_break)).tolist(), len(data)]):
-                self._keep(word, data[start:end])
-                start = end + 4
-        for piece in ended:
-            self._keep(piece, self.cache[piece[:-1]] + self.ends[piece[-1]])
+            data, breaks = ids.tobytes(), (4 * np.flatnonzero(ids == self.line_break)).tolist()
+            self._keep(words, [data[a:b] for a, b in zip([0, *(x + 4 for x in breaks)], [*breaks, len(data)])])
+        self._keep(ended, [self.cache[stem] + self.ends[p[-1]] for stem, p in zip(stems, ended)])
 
 
 @lru_cache(maxsize=1)
