@@ -14,6 +14,7 @@ from hirelens.functions.filters import JobFilter
 from hirelens.operators import (
     classifier,
     cleaning,
+    communities,
     cube,
     dashboard,
     graph,
@@ -555,6 +556,13 @@ def skill_clusters(spark: SparkSession, folder: str, min_ads: int = 20) -> DataF
     return graph.skill_clusters(_links(spark, folder), min_ads)
 
 
+def skill_communities(spark: SparkSession, folder: str) -> DataFrame:
+    """Skill groups learned from which skills ads ask for together."""
+    groups, modularity = communities.skill_communities(_links(spark, folder))
+    print(f"skill_communities: modularity {modularity:.6f}")
+    return groups
+
+
 def skill_centrality(spark: SparkSession, folder: str) -> DataFrame:
     """PageRank of skills in the weighted co-occurrence graph."""
     return graph.skill_centrality(_links(spark, folder))

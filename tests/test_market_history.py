@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from hirelens.operators import cleaning, cube, employers, normalize, summaries, timeline
+from hirelens.operators import cleaning, communities, cube, employers, graph, normalize, summaries, timeline
 from hirelens.plans import skill_ids
 from hirelens.schema import AD_COLUMNS, JOB_ADS
 from hirelens.sources import versions
@@ -163,3 +163,31 @@ def test_cleaning_again_changes_nothing(spark, data_dir):
     assert once.columns == AD_COLUMNS
     again = cleaning.clean_published_ads(once)
     assert once.exceptAll(again).isEmpty() and again.exceptAll(once).isEmpty()
+
+
+def modularity(weights, group):
+    m = sum(weights.values())
+    total, inside = {}, 0.0
+    for (a, b), w in weights.items():
+        inside += w * (group[a] == group[b])
+        for node in (a, b):
+            total[group[node]] = total.get(group[node], 0) + w
+    return inside / m - sum((k / (2 * m)) ** 2 for k in total.values())
+
+
+def test_no_move_and_no_merge_improves_skill_communities(spark, data_dir):
+    links = read_table(spark, f"{data_dir}/sf0.001", "job_ad_skills")
+    found, value = communities.skill_communities(links)
+    rows = found.collect()
+    group = {r.skill_name: r.skill_group for r in rows}
+    weights = {(r.skill_a, r.skill_b): r.ads for r in graph.cooccurrence_counts(links).collect()}
+    assert modularity(weights, group) == pytest.approx(value)
+    names = sorted(set(group.values()))
+    assert all(r.skill_group == min(n for n in group if group[n] == r.skill_group) and r.group_size == list(group.values()).count(r.skill_group) for r in rows)
+    rng = random.Random(1)
+    for node in rng.sample(sorted(group), 40):
+        for other in [*names, "alone"]:
+            assert modularity(weights, group | {node: other}) <= value + 1e-6
+    for a, b in itertools.combinations(names, 2):
+        assert modularity(weights, {n: b if g == a else g for n, g in group.items()}) <= value + 1e-6
+    assert {tuple(r) for r in communities.skill_communities(links.repartition(5))[0].collect()} == {tuple(r) for r in rows}
