@@ -12,18 +12,29 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.operators.graph import _undirected, cooccurrence_counts, skill_clusters
-from hirelens.session import reliable_checkpoint
+from hirelens.session import fresh_dir
 
 # Steps that gain less than this are left.
 LEAST_GAIN = 1e-7
 
 
+def _written(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared work folder and read back.
+
+    Size estimates then start from the files.  A checkpoint keeps its plan's estimate, which joins
+    multiply, so that planning would take longer with every step of a long loop.
+    """
+    path = fresh_dir(df.sparkSession, "communities")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class _Graph:
     """Edges ``(src, dst, w)`` both ways round, each node's total ``k``, and the weight ``m`` of all edges."""
 
     def __init__(self, links: DataFrame):
-        self.edges = reliable_checkpoint(_undirected(cooccurrence_counts(links)).select("src", "dst", F.col("ads").cast("double").alias("w")))
-        self.nodes = reliable_checkpoint(self.edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k")))
+        self.edges = _written(_undirected(cooccurrence_counts(links)).select("src", "dst", F.col("ads").cast("double").alias("w")))
+        self.nodes = _written(self.edges.groupBy(F.col("src").alias("node")).agg(F.sum("w").alias("k")))
         self.m = (self.nodes.agg(F.sum("k")).first()[0] or 0.0) / 2
         self.round = 0
 
@@ -41,13 +52,12 @@ class _Graph:
         return inside / (2 * self.m) - squares
 
     def merges(self, groups: DataFrame) -> DataFrame:
-        """``(group, into)`` for pairs of groups that gain most from each other."""
+        """``(a, b, gain)`` for all pairs of groups that gain from being merged."""
         own, totals = groups.select("node", "group"), self.totals(groups)
         between = self.edges.join(own.toDF("src", "a"), "src").join(own.toDF("dst", "b"), "dst").where("a < b").groupBy("a", "b").agg(F.sum("w").alias("w"))
         paired = between.join(totals.toDF("a", "ka"), "a").join(totals.toDF("b", "kb"), "b")
         gain = F.col("w") / self.m - F.col("ka") * F.col("kb") / (2 * self.m**2)
-        pairs = reliable_checkpoint(paired.select("a", "b", gain.alias("gain")).where(F.col("gain") > LEAST_GAIN))
-        return _dominant(pairs, "a", "b").select(F.col("b").alias("group"), F.col("a").alias("into"))
+        return _written(paired.select("a", "b", gain.alias("gain")).where(F.col("gain") > LEAST_GAIN))
 
     def moves(self, groups: DataFrame) -> DataFrame:
         """``(node, a, b, gain)``: each node that gains from leaving group ``a``, with its best other group ``b``."""
@@ -63,7 +73,7 @@ class _Graph:
         sized = others.join(totals.toDF("a", "ka"), "a").join(totals.toDF("b", "kb"), "b", "left").fillna(0.0, ["kb", "w_own"])
         gain = (F.col("w") - F.col("w_own")) / self.m - F.col("k") * (F.col("kb") - F.col("ka") + F.col("k")) / (2 * self.m**2)
         best = sized.withColumn("gain", gain).where(F.col("gain") > LEAST_GAIN).groupBy("node", "a").agg(F.max(F.struct("gain", "b")).alias("best"))
-        return reliable_checkpoint(best.select("node", "a", "best.b", "best.gain"))
+        return _written(best.select("node", "a", "best.b", "best.gain"))
 
 
 def _dominant(steps: DataFrame, a: str, b: str) -> DataFrame:
@@ -76,29 +86,45 @@ def _dominant(steps: DataFrame, a: str, b: str) -> DataFrame:
     return ranked.where((F.col("rank") == F.col(f"best_{a}")) & (F.col("rank") == F.col(f"best_{b}"))).select(steps.columns)
 
 
+def _drawn(merges: DataFrame, turn: int) -> DataFrame:
+    """``(group, into)``: about half of the groups, each drawn to the group from which it gains most, if that one stays."""
+    ends = lambda group, into: merges.select(F.col(group).alias("group"), F.struct("gain", F.col(into).alias("into")).alias("best"))
+    best = ends("a", "b").unionByName(ends("b", "a")).groupBy("group").agg(F.max("best")["into"].alias("into"))
+    stays = lambda group: F.pmod(F.xxhash64(group, F.lit(turn)), F.lit(2)) == 0
+    return best.where(~stays(F.col("group")) & stays(F.col("into")))
+
+
 def _regroup(groups: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     """``groups`` with the ``into`` of ``changes`` as new group."""
-    return reliable_checkpoint(groups.join(changes.select(key, "into"), key, "left").select("node", "k", F.coalesce("into", "group").alias("group")))
+    return _written(groups.join(changes.select(key, "into"), key, "left").select("node", "k", F.coalesce("into", "group").alias("group")))
 
 
 def _improve(graph: _Graph, groups: DataFrame) -> tuple[DataFrame, float]:
-    """Merge and move until neither raises the modularity by more than ``LEAST_GAIN``."""
-    value = graph.modularity(groups)
+    """Merge and move until neither raises the modularity by more than ``LEAST_GAIN``.
+
+    Each turn takes many steps at once.  Where they spoil each other's gains, only
+    those go that can't.
+    """
+    value, turn = graph.modularity(groups), 0
+
+    def step(many: DataFrame, apart: DataFrame, key: str) -> tuple[DataFrame, float]:
+        together = _regroup(groups, many, key)
+        reached = graph.modularity(together)
+        if reached > value + LEAST_GAIN:
+            return together, reached
+        together = _regroup(groups, apart, key)
+        return together, graph.modularity(together)
+
     while True:
-        before = value
-        while not (merges := reliable_checkpoint(graph.merges(groups))).isEmpty():
-            groups = _regroup(groups, merges, "group")
-        value = graph.modularity(groups)
-        while not (moves := graph.moves(groups)).isEmpty():
-            # Many moves at once may spoil each other's gains; then only those go that can't.
-            together = _regroup(groups, moves.where(F.xxhash64("node", "a") % 2 == 0).withColumnRenamed("b", "into"), "node")
-            reached = graph.modularity(together)
-            if reached <= value + LEAST_GAIN:
-                together = _regroup(groups, _dominant(moves, "a", "b").withColumnRenamed("b", "into"), "node")
-                reached = graph.modularity(together)
-            groups, value = together, reached
-        if value <= before + LEAST_GAIN and graph.merges(groups).isEmpty():
+        if not (merges := graph.merges(groups)).isEmpty():
+            apart = _dominant(merges, "a", "b").select(F.col("b").alias("group"), F.col("a").alias("into"))
+            groups, value = step(_drawn(merges, turn), apart, "group")
+        elif not (moves := graph.moves(groups)).isEmpty():
+            some = moves.where(F.pmod(F.xxhash64("node", F.lit(turn)), F.lit(2)) == 0)
+            groups, value = step(some.withColumnRenamed("b", "into"), _dominant(moves, "a", "b").withColumnRenamed("b", "into"), "node")
+        else:
             return groups, value
+        turn += 1
 
 
 def skill_communities(links: DataFrame) -> tuple[DataFrame, float]:
