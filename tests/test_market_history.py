@@ -176,7 +176,7 @@ def modularity(weights, group):
 
 
 def test_no_move_and_no_merge_improves_skill_communities(spark, data_dir):
-    links = read_table(spark, f"{data_dir}/sf0.001", "job_ad_skills")
+    links = read_table(spark, f"{data_dir}/sf0.001", "job_ad_skills").where("crc32(skill_name) % 6 = 0")
     found, value = communities.skill_communities(links)
     rows = found.collect()
     group = {r.skill_name: r.skill_group for r in rows}
@@ -184,8 +184,7 @@ def test_no_move_and_no_merge_improves_skill_communities(spark, data_dir):
     assert modularity(weights, group) == pytest.approx(value)
     names = sorted(set(group.values()))
     assert all(r.skill_group == min(n for n in group if group[n] == r.skill_group) and r.group_size == list(group.values()).count(r.skill_group) for r in rows)
-    rng = random.Random(1)
-    for node in rng.sample(sorted(group), 40):
+    for node in group:
         for other in [*names, "alone"]:
             assert modularity(weights, group | {node: other}) <= value + 1e-6
     for a, b in itertools.combinations(names, 2):
