@@ -140,6 +140,15 @@ def test_jdbc_load_sets_rows_aside_for_their_first_fault(spark):
     ]
 
 
+def test_jdbc_load_compares_keys_as_the_database_does(spark):
+    tables = _clean_tables(spark)
+    # Made up: to the database, trailing spaces make no other key.
+    spaced = tables["job_ad_skills"].withColumn("skill_type", F.concat("skill_type", F.lit("  ")))
+    tables["job_ad_skills"] = tables["job_ad_skills"].unionByName(spaced)
+    counts = {r.table_name: (r.row_count, r.rejected_count) for r in jdbc.load_tables_jdbc(spark, tables, _derby(), DERBY).collect()}
+    assert counts["job_ad_skills"] == (2, 2)
+
+
 def _clean_tables(spark):
     ads = _ads_with_text(spark).where(F.col("job_id") < 5)
     skills = spark.createDataFrame([(1, "Python"), (2, "SQL")], "skill_id bigint, skill_name string")
