@@ -8,7 +8,6 @@ reader fetch one range of documents, or only the counts, without the rest.
 
 from __future__ import annotations
 
-import re
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -32,8 +31,8 @@ PIECE_BYTES = 150
 # How byte-level vocabularies split text into pieces that are encoded one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 
-# White space other than single spaces and line breaks between words.
-UNEVEN = re.compile(r"[^\S \n]|[ \n][ \n]|\A[ \n]|[ \n]\Z|\0")
+# Texts with any of these hold more than words parted by single spaces or line breaks.
+UNEVEN = ["  ", " \n", "\n ", "\n\n", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 
 
 class PieceEncoder:
@@ -66,7 +65,7 @@ class PieceEncoder:
             return self._encode_whole(text)
         if self.cached_bytes > CACHE_BYTES:
             self._forget()  # frequent pieces are soon back
-        if text and not UNEVEN.search(text):
+        if text and text[0] not in " \n" and text[-1] not in " \n" and not any(x in text for x in UNEVEN):
             # Where single spaces and line breaks part the words, no piece crosses them, and a plain split does.
             found = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         else:
