@@ -1,22 +1,25 @@
 """Document quality: fixed rules, and an isolation forest over the rules' statistics.
 
-The forest splits the statistics of sampled documents at random.  Documents
-that few splits set apart are anomalous.  Labelled documents, good and bad, tell
-which statistics matter and how anomalous a document may be before it is dropped.
+The forest splits the documents' statistics at random.  Documents that few splits
+set apart are anomalous.  All labelled documents, good and bad, tell which statistics
+matter, how many documents each split leaves together, and how anomalous a document
+may be before it is dropped.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirelens.llm.rows import map_rows
+from hirelens.session import BROADCAST_ROW_LIMIT, reliable_checkpoint
 
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 SYMBOLS = re.compile(r"[#*$%&|<>]")
@@ -26,7 +29,10 @@ MOST_REPEATED = 0.5
 TREES, TREE_ROWS = 100, 256
 # The share of a tree's rows that are bad documents; more would not be anomalous.
 BAD_ROWS = 0.1
-SAMPLE_ROWS = 20_000
+# Documents of each label whose statistics the random splits are drawn between.
+SPLIT_ROWS = 10_000
+# Scores, and logarithms of features, are counted in steps of this size.
+STEP = 1e-4
 LOST_GOOD = 0.002
 
 
@@ -79,24 +85,21 @@ def _mean_path(n: np.ndarray) -> np.ndarray:
     return np.where(n > 2, 2 * (np.log(np.maximum(n - 1, 1)) + np.euler_gamma) - 2 * (n - 1) / np.maximum(n, 1), np.where(n == 2, 1.0, 0.0))
 
 
-def _separation(good: np.ndarray, bad: np.ndarray) -> np.ndarray:
-    """For each feature the largest difference, over all values, between the shares of good and of bad rows up to it; 1 without bad rows."""
-    if not len(bad):
-        return np.ones(good.shape[1])
-    shares = lambda part, at: np.searchsorted(np.sort(part), at, "right") / len(part)
-    return np.array([np.abs(shares(g, both) - shares(b, both)).max() for g, b in zip(good.T, bad.T) for both in [np.concatenate([g, b])]])
+def _shares(counts: np.ndarray) -> np.ndarray:
+    """For rows of (good, bad) counts in rising order of a value, the shares of both kinds up to each value."""
+    return np.cumsum(counts, axis=0) / np.maximum(counts.sum(0), 1)
 
 
-def _threshold(good: np.ndarray, bad: np.ndarray, lost_good: float) -> float:
-    """The score between both kinds that parts them best and leaves at most a share of ``lost_good`` good ones above it."""
-    least = float(np.quantile(good, 1 - lost_good, method="higher"))
-    if not len(bad):
-        return least
-    scores = np.unique(np.concatenate([good, bad]))
-    scores = scores[scores >= least]
-    shares = lambda part: np.searchsorted(np.sort(part), scores, "right") / len(part)
-    best = int(np.argmax(shares(good) - shares(bad)))
-    return float(scores[best : best + 2].mean())
+def _threshold(steps: np.ndarray, counts: np.ndarray, lost_good: float) -> float:
+    """The score between both kinds that parts them best and leaves at most a share of ``lost_good`` good ones above it.
+
+    ``counts`` has the good and bad documents with a score in each of ``steps``, which end at ``STEP`` times their number.
+    """
+    good, bad = _shares(counts).T
+    allowed = np.flatnonzero(good >= 1 - lost_good)
+    best = allowed[np.argmax((good - bad)[allowed])] if counts[:, 1].any() else allowed[0]
+    following = steps[best + 1] - 1 if best + 1 < len(steps) else steps[best]
+    return float((steps[best] + following) / 2 * STEP)
 
 
 @dataclass
@@ -109,18 +112,19 @@ class IsolationForest:
     rows: int
 
     @classmethod
-    def fit(cls, good: np.ndarray, bad: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 7) -> "IsolationForest":
+    def fit(cls, good: np.ndarray, bad: np.ndarray, separation: np.ndarray, trees: int = TREES, tree_rows: int = TREE_ROWS, seed: int = 7) -> "IsolationForest":
         """Trees over rows of both kinds that mostly split the features in which the kinds differ.
 
         A branch ends where its rows are equal in the feature drawn, so good
-        rows are not set apart by features that say little.
+        rows are not set apart by features that say little.  ``separation`` tells
+        for each feature how much the kinds differ.
         """
         rng = np.random.default_rng(seed)
         n_bad = min(len(bad), round(BAD_ROWS * tree_rows))
         n_good = min(len(good), tree_rows - n_bad)
         rows = n_good + n_bad
         both = np.concatenate([good, bad])
-        weights = _separation(good, bad) ** 2 * (both.max(0) > both.min(0))
+        weights = separation ** 2 * (both.max(0) > both.min(0))
         if not weights.any():
             weights = np.ones(both.shape[1])
         weights /= weights.sum()
@@ -143,15 +147,24 @@ class IsolationForest:
                 todo += [(2 * node, level + 1, own[left]), (2 * node + 1, level + 1, own[~left])]
         return cls(feature, value, path, rows)
 
-    def score(self, data: np.ndarray) -> np.ndarray:
-        """Anomaly scores from 0 to 1; long paths score low."""
-        total, every = np.zeros(len(data)), np.arange(len(data))
-        for feature, value, path in zip(self.feature, self.value, self.path):
+    def leaves(self, data: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree the leaf of every row."""
+        every = np.arange(len(data))
+        for feature, value in zip(self.feature, self.value):
             node = np.ones(len(data), np.int64)
             while (inner := feature[node] >= 0).any():
                 right = data[every, np.maximum(feature[node], 0)] > value[node]
                 node = np.where(inner, 2 * node + right, node)
-            total += path[node]
+            yield node
+
+    def weigh(self, shares: np.ndarray) -> None:
+        """Set the path lengths by the share of all documents in each leaf."""
+        level = np.floor(np.log2(np.maximum(np.arange(self.path.shape[1]), 1)))
+        self.path = level + _mean_path(self.rows * shares)
+
+    def score(self, data: np.ndarray) -> np.ndarray:
+        """Anomaly scores from 0 to 1; long paths score low."""
+        total = sum(path[node] for path, node in zip(self.path, self.leaves(data)))
         return 2.0 ** (-total / len(self.feature) / max(float(_mean_path(self.rows)), 1.0))
 
 
@@ -169,25 +182,64 @@ def _measure(docs: DataFrame, extra: str | None = None) -> DataFrame:
     return map_rows(docs.select(*kept, "text"), ", ".join(types), start)
 
 
-def learn_forest(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, lost_good: float = LOST_GOOD) -> tuple[IsolationForest, float] | None:
-    """A forest and the highest score to keep, from about ``sample_rows`` labelled documents, half of them of either label.
+def _counted(rows: DataFrame, keys: Callable[[np.ndarray], Iterable[tuple[int, np.ndarray]]]) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """Good and bad documents by the keys that ``keys`` gives them in each of several groups: per group the keys in rising order and their counts.
+
+    ``rows`` has ``quality`` and ``STATISTICS``; keys are few, however many rows there are.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            data = np.column_stack([c.to_numpy() for c in batch.columns])
+            for group, key in keys(features(data[:, 1:])):
+                found, n = np.unique(2 * key.astype(np.int64) + (data[:, 0] == 0), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), group)), pa.array(found), pa.array(n)], ["part", "key", "n"])
+
+    table = rows.mapInArrow(run, "part bigint, key bigint, n bigint").groupBy("part", "key").agg(F.sum("n").alias("n")).toPandas().to_numpy(np.int64)
+    out = {}
+    for group in np.unique(table[:, 0]).tolist():
+        own = table[table[:, 0] == group]
+        key, place = np.unique(own[:, 1] // 2, return_inverse=True)
+        counts = np.zeros((len(key), 2))
+        counts[place, own[:, 1] % 2] = own[:, 2]
+        out[group] = key, counts
+    return out
+
+
+def learn_forest(docs: DataFrame, labels: DataFrame, lost_good: float = LOST_GOOD) -> tuple[IsolationForest, float] | None:
+    """A forest and the highest score to keep, learned from all labelled documents.
 
     The threshold lies between the scores of both labels and leaves at most a
     share of ``lost_good`` of the documents with ``quality`` 1 above it.  Without
     documents of that label there is no forest.  Documents with both labels teach nothing.
+    Each tree's random splits are drawn between a few documents' statistics, as in any isolation
+    forest; what they are worth is counted over all.
     """
-    labelled = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most")
-    seen = {int(r["quality"]): r["count"] for r in labelled.groupBy("quality").count().collect()}
-    share = F.when(F.col("quality") == 1, sample_rows / 2 / max(seen.get(1, 0), 1)).otherwise(sample_rows / 2 / max(seen.get(0, 0), 1))
-    chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select("doc_id", F.col("quality").cast("int").alias("quality"))
-    # The sample's size bounds this broadcast.
-    sample = _measure(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality").select("quality", *STATISTICS).toPandas().to_numpy()
-    sample = sample[np.array([not fails_rules(tuple(s[1:])) for s in sample], bool)]
-    good, bad = (features(sample[sample[:, 0] == label, 1:]) for label in (1, 0))
-    if not len(good):
+    labelled = labels.where("quality in (0, 1)").groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"), F.max("quality").alias("most")).where("quality = most").drop("most")
+    if labelled.count() <= BROADCAST_ROW_LIMIT:
+        measured = _measure(docs.select("doc_id", "text").join(F.broadcast(labelled), "doc_id"), "quality")
+    else:
+        # Texts are longer than their statistics, so they are measured where they lie.
+        measured = _measure(docs).join(labelled, "doc_id")
+    passed = (F.col("n_words") >= LEAST_WORDS) & (F.col("n_repeat_words") <= MOST_REPEATED * F.col("n_words"))
+    measured = reliable_checkpoint(measured.where(passed).select("doc_id", "quality", *STATISTICS))
+    seen = {r.quality: r["count"] for r in measured.groupBy("quality").count().collect()}
+    if not seen.get(1):
         return None
-    forest = IsolationForest.fit(good, bad)
-    return forest, _threshold(forest.score(good), forest.score(bad), lost_good)
+    rows = measured.select("quality", *STATISTICS)
+    values = _counted(rows, lambda x: enumerate((np.log1p(x) / (10 * STEP)).round().T))
+    separation = np.array([np.abs(np.diff(_shares(counts))).max() if seen.get(0) else 1.0 for _, (_, counts) in sorted(values.items())])
+
+    share = F.when(F.col("quality") == 1, SPLIT_ROWS / seen[1]).otherwise(SPLIT_ROWS / max(seen.get(0, 0), 1))
+    drawn = measured.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000).select(*rows.columns).orderBy(*rows.columns).toPandas().to_numpy()
+    forest = IsolationForest.fit(*(features(drawn[drawn[:, 0] == label, 1:]) for label in (1, 0)), separation)
+
+    shares = np.zeros(forest.path.shape)
+    kinds = np.array([1 - BAD_ROWS, BAD_ROWS]) if seen.get(0) else np.array([1.0, 0.0])
+    for tree, (leaf, counts) in _counted(rows, lambda x: enumerate(forest.leaves(x))).items():
+        shares[tree, leaf] = counts / np.maximum(counts.sum(0), 1) @ kinds
+    forest.weigh(shares)
+    return forest, _threshold(*_counted(rows, lambda x: [(0, np.ceil(forest.score(x) / STEP))])[0], lost_good)
 
 
 def judge(docs: DataFrame, model: tuple[IsolationForest, float] | None) -> DataFrame:
