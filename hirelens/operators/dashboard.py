@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -14,6 +15,8 @@ from hirelens.operators.joins import ads_left_skills, extended_filters
 from hirelens.session import BROADCAST_ROW_LIMIT, reliable_checkpoint
 
 TOP_N = 20
+# Dashboard rows that one task compares with the saved filters, which bounds its memory.
+TASK_ROWS = 20_000
 LISTING_COLUMNS = [
     "title",
     "employer_name",
@@ -294,8 +297,13 @@ def _rows_per_combo(rows: DataFrame, plan: _FilterPlan) -> DataFrame:
     return joined.drop(*[f"k_{c}" for c in FILTER_COLUMNS], "k_mask", "c_mask", *[f"c_{c}" for c in FILTER_COLUMNS])
 
 
+def _spread(rows: DataFrame, inputs: list[DataFrame]) -> DataFrame:
+    """``rows``, joined from ``inputs``, in tasks of about ``TASK_ROWS``: each row becomes one for every selection that it passes."""
+    return rows.repartition(math.ceil(sum(df.count() for df in inputs) / TASK_ROWS) or 1, *rows.columns)
+
+
 def _dashboard_rows(ads: DataFrame, links: DataFrame) -> DataFrame:
-    return ads_left_skills(ads, links).select("job_id", "skill_id", *FILTER_COLUMNS)
+    return _spread(ads_left_skills(ads, links).select("job_id", "skill_id", *FILTER_COLUMNS), [ads, links])
 
 
 def _per_combo(rows: DataFrame, plan: _FilterPlan, summarize: Callable[[DataFrame, list[str]], DataFrame]) -> DataFrame:
@@ -350,6 +358,7 @@ def saved_filter_digest(saved_filters: DataFrame, ads: DataFrame, links: DataFra
     """
     plan = _saved_filter_plan(saved_filters)
     rows = ads.join(links.select("job_id", "skill_name", "skill_type"), "job_id", "left").select("job_id", "publication_date", *FILTER_COLUMNS)
+    rows = _spread(rows, [ads, links])
 
     def matches(rows: DataFrame, keys: list[str]) -> DataFrame:
         return rows.select(*keys, "job_id", "publication_date").distinct()

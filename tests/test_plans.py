@@ -2,6 +2,7 @@
 
 from hirelens.functions.filters import JobFilter
 from hirelens.operators import dashboard, normalize, reports
+from hirelens.schema import JOB_ADS
 from hirelens.tables import read_search_pages, read_table
 
 
@@ -40,3 +41,10 @@ def test_saved_filters_use_no_cross_join(spark, data_dir):
     )
     plan = _plan(df)
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_saved_filters_are_compared_in_tasks_of_bounded_rows(spark, monkeypatch):
+    monkeypatch.setattr(dashboard, "TASK_ROWS", 100)
+    ads = spark.range(600).selectExpr("id as job_id", *(f"cast(null as {f.dataType.simpleString()}) as {f.name}" for f in JOB_ADS.fields[1:]))
+    links = spark.range(600).selectExpr("id as job_id", "1L as skill_id", "'SQL' as skill_name", "'must_have' as skill_type")
+    assert "REPARTITION_BY_NUM" in (plan := _plan(dashboard._dashboard_rows(ads, links))) and ", 12)" in plan
