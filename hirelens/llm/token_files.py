@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import zlib
 from array import array
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from hirelens.llm.bpe import byte_letters
 from hirelens.llm.rows import map_rows
 
 ROW_GROUP_BYTES = 32 << 20
@@ -31,10 +34,37 @@ PIECE_BYTES = 150
 # How byte-level vocabularies split text into pieces that are encoded one by one.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"""
 
+# Byte-level models read each byte of a text as the letter at its place here.
+BYTE_LETTERS = "".join(byte_letters())
+
 # Texts with any of these hold more than words parted by single spaces or line breaks.
 UNEVEN = ["  ", " \n", "\n ", "\n\n", "\0", *(c for c in map(chr, range(0x3001)) if c.isspace() and c not in " \n")]
 
 
+class PieceIds(dict[str, bytes]):
+    """Token ids by piece of text; a piece that is not held yet is encoded by the tokenizer's own model."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self.merge = tokenizer.model.tokenize
+        self.held_bytes = 0
+
+    def __missing__(self, piece: str) -> bytes:
+        word = piece.rstrip(punctuation)
+        if word != piece and word[-1:].isalpha():
+            # Punctuation after a letter is encoded apart from the word before it.
+            ids = self[word] + self[piece[len(word) :]]
+        else:
+            if piece.isalpha() or piece[0] == " " and piece[1:].isalpha():
+                words = [charmap_decode(piece.encode(), "strict", BYTE_LETTERS)[0]]  # one word, nothing to split
+            else:
+                words = [word for word, _ in self.split(piece)]
+            ids = array("I", [token.id for word in words for token in self.merge(word)]).tobytes()
+        self[piece] = ids
+        self.held_bytes += PIECE_BYTES + len(piece) + len(ids)
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts with a byte-level tokenizer, asking it once for each distinct piece."""
 
@@ -44,53 +74,21 @@ class PieceEncoder:
         self.tokenizer.no_padding()
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.pieces = regex.compile(PIECES)
-        self.ends = {p: self._encode_whole(p) for p in ",."}
-        self.line_break = self.tokenizer.encode("\n", add_special_tokens=False).ids[0]
-        self._forget()
-
-    def _forget(self) -> None:
-        self.cache: dict[str, bytes] = {"\n": self._encode_whole("\n")}
-        self.cached_bytes = 0
-
-    def _keep(self, pieces: list[str], ids: list[bytes]) -> None:
-        self.cache.update(zip(pieces, ids))
-        self.cached_bytes += PIECE_BYTES * len(pieces) + sum(map(len, pieces)) + sum(map(len, ids))
-
-    def _encode_whole(self, text: str) -> bytes:
-        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        self.cache = PieceIds(self.tokenizer)
 
     def encode(self, text: str) -> bytes:
         """Token ids as little-endian unsigned 32-bit integers."""
         if any(s in text for s in self.special):
-            return self._encode_whole(text)
-        if self.cached_bytes > CACHE_BYTES:
-            self._forget()  # frequent pieces are soon back
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        if self.cache.held_bytes > CACHE_BYTES:
+            self.cache = PieceIds(self.tokenizer)  # frequent pieces are soon back
         if text and text[0] not in " \n" and text[-1] not in " \n" and not any(x in text for x in UNEVEN):
             # Where single spaces and line breaks part the words, no piece crosses them, and a plain split does.
             found = text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")
         else:
             found = self.pieces.findall(text)
-        if new := set(found).difference(self.cache):
-            self._learn(new)
         return b"".join(map(self.cache.__getitem__, found))
 
-    def _learn(self, new: set[str]) -> None:
-        """Keep the ids of pieces that are not in the cache, words encoded in one call."""
-        if blank := [p for p in new if p.isspace()]:
-            self._keep(blank, list(map(self._encode_whole, blank)))
-            new.difference_update(blank)
-        # A full stop or comma after a letter is encoded apart from the word before it.
-        ended = [p for p in new if p[-1] in ",." and p[-2:-1].isalpha()]
-        new.difference_update(ended)
-        stems = [p[:-1] for p in ended]
-        words = list(new.union(stems).difference(self.cache))
-        if words:
-            # This call leaves out the places of tokens in the text, which nothing here needs.
-            ids = np.array(self.tokenizer.encode_batch_fast(["\n".join(words)], add_special_tokens=False)[0].ids, "<u4")
-            data, breaks = ids.tobytes(), (4 * np.flatnonzero(ids == self.line_break)).tolist()
-            self._keep(words, [data[a:b] for a, b in zip([0, *(x + 4 for x in breaks)], [*breaks, len(data)])])
-        self._keep(ended, [self.cache[stem] + self.ends[p[-1]] for stem, p in zip(stems, ended)])
-
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer_json: str) -> PieceEncoder:
